@@ -266,11 +266,17 @@ def _stem_strings_udf(words: pa.Array) -> pa.Array:
     return stem_arrow_strings(words)
 
 
+# Declared nondeterministic only so that the optimizer never copies the Python call into a
+# filter or a second projection: each row then crosses into Python exactly once.
+_STEM_LISTS = _stem_lists_udf.asNondeterministic()
+_STEM_STRINGS = _stem_strings_udf.asNondeterministic()
+
+
 def stem_words(words: str | Column) -> Column:
     """Stem every element of an ``array<string>`` column; null arrays stay null."""
-    return _stem_lists_udf(F.col(words) if isinstance(words, str) else words)
+    return _STEM_LISTS(F.col(words) if isinstance(words, str) else words)
 
 
 def stem_word(word: str | Column) -> Column:
     """Stem a ``string`` column; null stays null."""
-    return _stem_strings_udf(F.col(word) if isinstance(word, str) else word)
+    return _STEM_STRINGS(F.col(word) if isinstance(word, str) else word)

@@ -28,10 +28,27 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def number_lines(df: DataFrame, group: str = "sheet_id", order: str = "line_no", out: str = "row_number") -> DataFrame:
-    """Number the rows of each group from 1 by ``order``, with no gaps."""
-    w = Window.partitionBy(group).orderBy(F.col(order).asc())
-    return df.withColumn(out, F.row_number().over(w).cast("int"))
+# Order values per numbering bucket: a group larger than this is numbered in several tasks.
+NUMBERING_BUCKET = 1 << 14
+
+
+def number_lines(df: DataFrame, group: str = "sheet_id", order: str = "line_no", out: str = "row_number",
+                 bucket_size: int = NUMBERING_BUCKET) -> DataFrame:
+    """Number the rows of each group from 1 by ``order``, with no gaps.
+
+    Rows are numbered inside buckets of ``bucket_size`` consecutive order values, and each
+    bucket is offset by the row counts of the group's earlier buckets.  A group of any size is
+    thus spread over many tasks; the offsets come from a pre-aggregated count per bucket.
+    """
+    bucket = F.floor(F.col(order) / F.lit(bucket_size)).alias("_bucket")
+    rows = df.withColumn("_bucket", bucket)
+    counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(group, "_bucket").orderBy(F.col(order).asc())
+    numbered = rows.withColumn("_local", F.row_number().over(local))
+    return numbered.join(offsets, [group, "_bucket"]).withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")
 
 
 def verse_number(row_number: str = "row_number", sentences_in_verse: int = 4):

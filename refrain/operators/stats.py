@@ -24,8 +24,12 @@ def genre_token_counts(prepared: DataFrame, text: str = "lyrics", genre: str = "
     )
 
 
-def verse_length_stats(verses: DataFrame, genre: str = "genre", verse: str = "verse") -> DataFrame:
-    n = F.size(verse)
+def verse_length_stats(verses: DataFrame, genre: str = "genre", verse: str = "verse", length: str | None = None) -> DataFrame:
+    """Verses, shortest, longest and mean length, and verses over one training piece, per genre.
+
+    ``length`` names a precomputed length column; otherwise the length of ``verse`` is used.
+    """
+    n = F.col(length) if length else F.size(verse)
     return verses.groupBy(genre).agg(
         F.count(F.lit(1)).alias("n_verses"),
         F.min(n).cast("int").alias("min_words"),
@@ -36,9 +40,10 @@ def verse_length_stats(verses: DataFrame, genre: str = "genre", verse: str = "ve
 
 
 def approx_verse_length_quantiles(verses: DataFrame, genre: str = "genre", verse: str = "verse",
-                                  accuracy: int = 10000) -> DataFrame:
+                                  accuracy: int = 10000, length: str | None = None) -> DataFrame:
     """Median and 90th percentile of verse length per genre from mergeable quantile summaries."""
-    q = F.percentile_approx(F.size(verse), [0.5, 0.9], accuracy)
+    n = F.col(length) if length else F.size(verse)
+    q = F.percentile_approx(n, [0.5, 0.9], accuracy)
     return verses.groupBy(genre).agg(q.alias("_q")).select(
         genre, F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
     )

@@ -75,3 +75,14 @@ def feed_verses(lines: DataFrame, group: str = "sheet_id", order: str = "line_no
         F.array_sort(F.collect_list(F.struct(F.col("row_number").alias("r"), F.col("_words").alias("w")))).alias("_lines"),
     )
     return grouped.select(group, "verse_id", label, stem_words(F.flatten(F.col("_lines").getField("w"))).alias(out))
+
+
+def document_verse_lengths(df: DataFrame, text: str = "lyrics", carry: Sequence[str] = ("genre",),
+                           out: str = "n_words") -> DataFrame:
+    """Length of each document verse, without stemming.
+
+    Stemming maps every word to one stem, so a verse has as many words as its unstemmed word
+    list; length statistics therefore skip the Python stemming step entirely.
+    """
+    n = F.size(text_to_words(text))
+    return df.select(*carry, n.alias(out)).filter(F.col(out) > 0)

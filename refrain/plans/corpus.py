@@ -28,7 +28,7 @@ from refrain.operators.corpus import (
     split_by_text_hash,
     with_label,
 )
-from refrain.sources.tables import fingerprint, is_complete, read_table, table_path, workspace, write_table
+from refrain.sources.tables import fingerprint, publish, read_table, spread, table_path, workspace, write_table
 
 LYRICS = "song_lyrics"
 SEED = 42
@@ -48,7 +48,7 @@ def corpus_location(spark: SparkSession, tables_dir: str, domain: Sequence[str]
 def build_corpus_table(spark: SparkSession, raw: DataFrame, location: str, domain: Sequence[str] = GENRES,
                        weights: Sequence[float] = TRAIN_TEST, seed: int = SEED) -> None:
     """Write ``rows`` (every raw row with id, normalized genre, reason and split) and ``labels``."""
-    keyed = assign_row_ids(raw.select("song_id", "lyrics", "genre"))
+    keyed = spread(assign_row_ids(raw.select("song_id", "lyrics", "genre")))
     reason = rejection_reason("lyrics", "genre", domain)
     rows = keyed.select(
         "row_id", "song_id", "lyrics", normalize_label("genre").alias("genre"), reason.alias("reason")
@@ -68,9 +68,8 @@ def prepared_corpus_table(spark: SparkSession, tables_dir: str, domain: Sequence
                           weights: Sequence[float] = TRAIN_TEST, seed: int = SEED) -> str:
     """Location of the persisted corpus for this input, building it when absent."""
     location = corpus_location(spark, tables_dir, domain, weights, seed)
-    if not (is_complete(spark, f"{location}/rows") and is_complete(spark, f"{location}/labels")):
-        build_corpus_table(spark, read_table(spark, tables_dir, LYRICS), location, domain, weights, seed)
-    return location
+    raw = read_table(spark, tables_dir, LYRICS)
+    return publish(spark, lambda tmp: build_corpus_table(spark, raw, tmp, domain, weights, seed), location)
 
 
 def label_list(spark: SparkSession, location: str) -> list[str]:

@@ -20,7 +20,7 @@ from refrain.operators.numeric import (
 )
 from refrain.sources.features import flag_feature_rows, usable_for_clustering, usable_for_regression
 from refrain.sources.models import save_model
-from refrain.sources.tables import fingerprint, is_complete, read_table, table_path, workspace, write_table
+from refrain.sources.tables import fingerprint, publish, read_table, table_path, workspace, write_table
 
 TRACKS = "track_features"
 SEED = 42
@@ -51,10 +51,11 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _elastic_net_model(spark: SparkSession, tables_dir: str) -> LinearRegressionModel:
     root = workspace(spark, "models", "elastic-net", _fp(spark, tables_dir))
-    if not is_complete(spark, f"{root}/done"):
-        model = fit_elastic_net(usable_for_regression(flagged_tracks(spark, tables_dir)))
-        save_model(model, f"{root}/model")
-        write_table(spark.range(1), f"{root}/done")
+
+    def build(tmp: str) -> None:
+        save_model(fit_elastic_net(usable_for_regression(flagged_tracks(spark, tables_dir))), f"{tmp}/model")
+
+    publish(spark, build, root)
     return LinearRegressionModel.load(f"{root}/model")
 
 
@@ -107,11 +108,14 @@ def _kmeans_root(spark: SparkSession, tables_dir: str, k: int) -> str:
 def ensure_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> KMeansModel:
     """k-means of usable tracks, saved with its centres once per input."""
     root = _kmeans_root(spark, tables_dir, k)
-    if not is_complete(spark, f"{root}/centres"):
+
+    def build(tmp: str) -> None:
         model = fit_kmeans(usable_for_clustering(flagged_tracks(spark, tables_dir)), k=k, seed=SEED)
-        save_model(model, f"{root}/model")
+        save_model(model, f"{tmp}/model")
         centres = [(i, c) for i, c in enumerate(centres_of(model))]
-        write_table(spark.createDataFrame(centres, "cluster int, centre array<double>").coalesce(1), f"{root}/centres")
+        write_table(spark.createDataFrame(centres, "cluster int, centre array<double>").coalesce(1), f"{tmp}/centres")
+
+    publish(spark, build, root)
     return KMeansModel.load(f"{root}/model")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refrain.functions.text import CLEAN_SQL, KEPT_ROWS_SQL, TOKENS_SQL, WORDS_SQL, clean_text, remove_stop_words, tokenize
 from refrain.operators import stats
 from refrain.operators.lines import split_into_lines
-from refrain.operators.verses import document_verses
+from refrain.operators.verses import document_verse_lengths, document_verses
 from refrain.operators.words import empty_token_report, explode_words, stem_word_counts
 from refrain.plans.corpus import LYRICS, prepared
 from refrain.sources.tables import read_table
@@ -58,12 +58,17 @@ def genre_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.genre_token_counts(prepared(spark, tables_dir))
 
 
+def verse_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre and word count of every document verse (stemming keeps counts, so it is skipped)."""
+    return document_verse_lengths(prepared(spark, tables_dir), "lyrics", ("genre",))
+
+
 def verse_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.verse_length_stats(genre_verses(spark, tables_dir))
+    return stats.verse_length_stats(verse_lengths(spark, tables_dir), length="n_words")
 
 
 def approx_verse_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.approx_verse_length_quantiles(genre_verses(spark, tables_dir))
+    return stats.approx_verse_length_quantiles(verse_lengths(spark, tables_dir), length="n_words")
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from refrain.operators.transformers import LyricsToVerse
 from refrain.operators.verses import document_verses, line_verses
 from refrain.plans.corpus import LYRICS, EmptyTrainingSet, corpus_labels, prepared
 from refrain.sources.models import load_pipeline, save_model
-from refrain.sources.tables import fingerprint, is_complete, table_path, workspace, write_table
+from refrain.sources.tables import fingerprint, publish, table_path, workspace, write_table
 
 MODEL_NAME = "logreg_custom"
 
@@ -140,9 +140,8 @@ def model_root(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = Train
 def ensure_model(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = TrainingConfig()) -> str:
     """Root folder of the trained model for this corpus and configuration, training it when absent."""
     root = model_root(spark, tables_dir, cfg)
-    if not is_complete(spark, f"{root}/metrics"):
-        train_classifier(spark, prepared(spark, tables_dir), corpus_labels(spark, tables_dir), root, cfg)
-    return root
+    return publish(spark, lambda tmp: train_classifier(
+        spark, prepared(spark, tables_dir), corpus_labels(spark, tables_dir), tmp, cfg), root)
 
 
 def train_genre_classifier(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
@@ -207,11 +206,12 @@ def ensure_word2vec(spark: SparkSession, tables_dir: str, vector_size: int = 100
                     cfg: TrainingConfig = TrainingConfig()) -> Word2VecModel:
     """Word2Vec fitted on the training verses, saved once per corpus and size."""
     root = _word2vec_root(spark, tables_dir, vector_size, cfg)
-    if not is_complete(spark, f"{root}/done"):
+
+    def build(tmp: str) -> None:
         train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-        model = word2vec(vector_size, num_partitions=cfg.word2vec_partitions, seed=cfg.seed).fit(train)
-        save_model(model, f"{root}/model")
-        write_table(spark.range(1), f"{root}/done")
+        save_model(word2vec(vector_size, num_partitions=cfg.word2vec_partitions, seed=cfg.seed).fit(train), f"{tmp}/model")
+
+    publish(spark, build, root)
     return Word2VecModel.load(f"{root}/model")
 
 

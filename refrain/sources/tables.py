@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,9 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the persisted layout; folders written by another layout are never reused.
+LAYOUT_VERSION = "3"
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A folder under the checkpoint root for this library's persisted tables."""
-    return "/".join([checkpoint_root(spark), "refrain", *parts])
+    return "/".join([checkpoint_root(spark), "refrain", f"layout-{LAYOUT_VERSION}", *parts])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,3 +93,38 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish(spark: SparkSession, build, path: str) -> str:
+    """Build a folder once and publish it atomically at ``path``.
+
+    ``build(tmp_path)`` writes into a fresh folder beside ``path``, which is then renamed into
+    place.  When another job published ``path`` first, that copy is kept and the fresh folder,
+    made by this call, is removed.
+    """
+    if path_exists(spark, path):
+        return path
+    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    build(tmp)
+    p, fs = _fs(spark, path)
+    t, _ = _fs(spark, tmp)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(t, p):
+        if not fs.exists(p):
+            raise RuntimeError(f"could not publish {path}")
+        fs.delete(t, True)
+    return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer tasks than the cluster has cores.
+
+    Large inputs arrive in many files and keep their scan partitioning (no shuffle is added);
+    a small table stored as one row group is split round-robin so that Python-side work such
+    as stemming runs on every core.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

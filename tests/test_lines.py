@@ -41,6 +41,17 @@ def test_number_lines_skips_gaps(spark):
     assert got == [(1, 2, 1), (1, 3, 2), (1, 7, 3), (2, 10, 1)]
 
 
+def test_number_lines_across_buckets_equals_one_window(spark):
+    import random as _r
+    rng = _r.Random(2)
+    rows = [(1, n) for n in rng.sample(range(1, 5000), 900)] + [(2, n) for n in rng.sample(range(1, 300), 40)]
+    df = spark.createDataFrame(rows, "sheet_id bigint, line_no int").repartition(5)
+    small = {(r["sheet_id"], r["line_no"]): r["row_number"] for r in number_lines(df, bucket_size=64).collect()}
+    for sheet in (1, 2):
+        ordered = sorted(n for s_, n in rows if s_ == sheet)
+        assert [small[(sheet, n)] for n in ordered] == list(range(1, len(ordered) + 1))
+
+
 def test_unite_after_explode_equals_array_form(spark):
     texts = ["The night is young\nand so are we", "", "  double  spaces here", "don't stop believing", None, "日本 rock"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "row_id bigint, lyrics string")
