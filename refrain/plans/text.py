@@ -11,11 +11,12 @@ from refrain.operators.lines import split_into_lines
 from refrain.operators.verses import document_verse_lengths, document_verses
 from refrain.operators.words import empty_token_report, explode_words, stem_word_counts
 from refrain.plans.corpus import LYRICS, prepared
-from refrain.sources.tables import read_table
+from refrain.sources.tables import read_table, spread
 
 
 def clean_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LYRICS).select("song_id", clean_text("lyrics").alias("clean"))
+    songs = spread(read_table(spark, tables_dir, LYRICS).select("song_id", "lyrics"))
+    return songs.select("song_id", clean_text("lyrics").alias("clean"))
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

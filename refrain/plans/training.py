@@ -45,7 +45,8 @@ class TrainingConfig:
     num_folds: int = 3
     sentences_in_verse: int = 4
     seed: int = 42
-    word2vec_partitions: int = 1
+    word2vec_partitions: int | None = None
+    words_per_partition: int = 250_000
     parallelism: int = 3
     extra: dict = field(default_factory=dict)
 
@@ -61,13 +62,27 @@ def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
     raise ValueError(f"unknown unit {cfg.unit!r}; use 'document' or 'line'")
 
 
+def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
+    """Word2Vec partitions for a training set: the configured number, or one per
+    ``words_per_partition`` training words, at most the cluster's default parallelism.
+
+    The count depends only on the data and the cluster size, so reruns agree; a small corpus
+    trains in one partition, exactly as an unpartitioned fit.
+    """
+    if cfg.word2vec_partitions:
+        return cfg.word2vec_partitions
+    words = train.agg(F.sum(F.size("verse"))).collect()[0][0] or 0
+    wanted = -(-int(words) // cfg.words_per_partition)
+    return max(1, min(wanted, train.sparkSession.sparkContext.defaultParallelism))
+
+
 def _evaluator() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
 
 
 def cross_validate(train: DataFrame, cfg: TrainingConfig):
     """3-fold search over vector sizes; returns the fitted validator and its grid rows."""
-    w2v = word2vec(cfg.vector_sizes[0], num_partitions=cfg.word2vec_partitions, seed=cfg.seed)
+    w2v = word2vec(cfg.vector_sizes[0], num_partitions=word2vec_partitions(train, cfg), seed=cfg.seed)
     lr = logistic_regression(cfg.reg_param, cfg.max_iter)
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
     cv = CrossValidator(estimator=Pipeline(stages=[w2v, lr]), estimatorParamMaps=grid, evaluator=_evaluator(),
@@ -209,7 +224,8 @@ def ensure_word2vec(spark: SparkSession, tables_dir: str, vector_size: int = 100
 
     def build(tmp: str) -> None:
         train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-        save_model(word2vec(vector_size, num_partitions=cfg.word2vec_partitions, seed=cfg.seed).fit(train), f"{tmp}/model")
+        parts = word2vec_partitions(train, cfg)
+        save_model(word2vec(vector_size, num_partitions=parts, seed=cfg.seed).fit(train), f"{tmp}/model")
 
     publish(spark, build, root)
     return Word2VecModel.load(f"{root}/model")
