@@ -41,3 +41,15 @@ def sf0001(data_root):
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="refrain-scratch-")
+
+
+@pytest.fixture(scope="session")
+def tiny_model(spark, tmp_path_factory):
+    """A genre model trained on the made-up corpus: (corpus, labels, model root, metrics row)."""
+    from refrain.plans.training import TrainingConfig, train_classifier
+    from tests.corpus import made_up_corpus
+
+    corpus, labels = made_up_corpus(spark)
+    root = str(tmp_path_factory.mktemp("model"))
+    metrics = train_classifier(spark, corpus, labels, root, TrainingConfig(vector_sizes=(8, 12))).first()
+    return corpus, labels, root, metrics

@@ -1,41 +1,19 @@
 """Training and scoring on a small made-up corpus whose genres use separate vocabularies."""
 
-import random
-
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from refrain.operators.classify import score_text
-from refrain.plans.training import MODEL_NAME, TrainingConfig, train_classifier, training_examples
+from refrain.plans.training import MODEL_NAME, TrainingConfig, training_examples
 from refrain.sources.models import load_pipeline, model_labels
 
-VOCAB = {
-    "pop": ["baby", "dance", "love", "party", "tonight", "heart", "shine"],
-    "rock": ["guitar", "loud", "road", "fire", "thunder", "wild", "steel"],
-    "jazz": ["blue", "night", "smoke", "swing", "saxophone", "moon", "velvet"],
-}
-
-
-def _corpus(spark, n=150, seed=5):
-    rng = random.Random(seed)
-    labels = list(VOCAB)
-    rows = []
-    for i in range(n):
-        g = labels[i % 3]
-        words = [rng.choice(VOCAB[g]) for _ in range(rng.randint(5, 15))]
-        lines = [" ".join(words[k:k + 4]) for k in range(0, len(words), 4)]
-        rows.append((i, i, "\n".join(lines), g, float(labels.index(g)), "test" if i % 5 == 0 else "train"))
-    return spark.createDataFrame(rows, "row_id bigint, song_id bigint, lyrics string, genre string, label double, split string"), labels
+from tests.corpus import made_up_corpus as _corpus
 
 
 @pytest.fixture(scope="module")
-def trained(spark, tmp_path_factory):
-    corpus, labels = _corpus(spark)
-    root = str(tmp_path_factory.mktemp("model"))
-    cfg = TrainingConfig(vector_sizes=(8, 12))
-    metrics = train_classifier(spark, corpus, labels, root, cfg).first()
-    return corpus, labels, root, metrics
+def trained(spark, tiny_model):
+    return tiny_model
 
 
 def test_training_beats_majority(trained):
