@@ -91,6 +91,11 @@ def split_by_key(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2),
     return df.withColumn(out, random_split_column(key, weights, seed))
 
 
+def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> list[DataFrame]:
+    """Spark's own random split; sides depend on the input partitioning, so persist the input first."""
+    return df.randomSplit(list(weights), seed)
+
+
 def split_by_text_hash(df: DataFrame, text: str = "lyrics", weights: Sequence[float] = (0.8, 0.2),
                        seed: int = 42, out: str = "side") -> DataFrame:
     """Split so equal texts always share a side, in any run, table or partitioning."""

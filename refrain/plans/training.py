@@ -32,6 +32,7 @@ from refrain.sources.models import load_pipeline, save_model
 from refrain.sources.tables import fingerprint, publish, table_path, workspace, write_table
 
 MODEL_NAME = "logreg_custom"
+TUNED_NAME = "cross_validation"
 
 
 @dataclass(frozen=True)
@@ -107,13 +108,13 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
     """Tune, test and save a genre model; returns its one-row metrics table.
 
     Writes ``<model_root>/logreg_custom`` (the model with its label list, overwriting),
+    ``<model_root>/cross_validation`` (the fitted validator: grid, fold metrics, best model),
     ``<model_root>/tuning`` (mean fold accuracy per grid point) and ``<model_root>/metrics``.
     """
     examples = training_examples(corpus, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = examples.filter(F.col("split") == "train")
-        counts = {r["split"]: r for r in examples.groupBy("split").agg(
-            F.count(F.lit(1)).alias("verses"), F.count_distinct("row_id").alias("rows")).collect()}
+        counts = {r["split"]: r for r in examples.groupBy("split").agg(F.count(F.lit(1)).alias("verses")).collect()}
         if "train" not in counts:
             raise EmptyTrainingSet("no training verse to fit")
         cv_model, grid_rows, best = cross_validate(train, cfg)
@@ -125,6 +126,7 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
             IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
         ])
         save_model(full, f"{model_root}/{MODEL_NAME}")
+        save_model(cv_model, f"{model_root}/{TUNED_NAME}")
         write_table(spark.createDataFrame(grid_rows, GRID_SCHEMA).coalesce(1), f"{model_root}/tuning")
         test = best_model.transform(examples.filter(F.col("split") == "test"))
         summary = accuracy_summary(test).collect()[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString
+from pyspark.ml.tuning import CrossValidatorModel
 
 
 def save_model(model, path: str) -> None:
@@ -15,6 +16,11 @@ def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def load_tuned(path: str) -> CrossValidatorModel:
+    """Reload a fitted cross-validator; ``.bestModel`` scores and ``.avgMetrics`` pair with its grid."""
+    return CrossValidatorModel.load(path)
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     """The label list saved with a genre model (its final index-to-name stage)."""
     for stage in reversed(model.stages):

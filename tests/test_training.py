@@ -64,3 +64,13 @@ def test_line_unit_keeps_songs_on_one_side(spark):
     per_row = ex.groupBy("row_id").agg(F.count_distinct("split").alias("s"), F.count_distinct("fold").alias("f")).collect()
     assert all(r["s"] == 1 and r["f"] == 1 for r in per_row)
     assert ex.filter(F.col("verse_id") > 1).count() > 0
+
+
+def test_tuned_model_reloads_with_its_metrics(spark, trained):
+    from refrain.plans.training import TUNED_NAME
+    from refrain.sources.models import load_tuned
+
+    _, _, root, m = trained
+    cv = load_tuned(f"{root}/{TUNED_NAME}")
+    assert max(cv.avgMetrics) == pytest.approx(m["best_cv_accuracy"])
+    assert len(cv.getEstimatorParamMaps()) == 2
