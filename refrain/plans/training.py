@@ -48,6 +48,8 @@ class TrainingConfig:
     seed: int = 42
     word2vec_partitions: int | None = None
     words_per_partition: int = 250_000
+    min_count: int = 1
+    max_vocabulary: int = 5_000_000
     parallelism: int = 3
     extra: dict = field(default_factory=dict)
 
@@ -77,13 +79,37 @@ def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
     return max(1, min(wanted, train.sparkSession.sparkContext.defaultParallelism))
 
 
+class VocabularyTooLarge(RuntimeError):
+    """Raised before a Word2Vec fit whose vocabulary would not fit on the driver."""
+
+
+def check_vocabulary(train: DataFrame, cfg: TrainingConfig) -> None:
+    """Fail fast when the words kept by ``min_count`` exceed ``max_vocabulary``.
+
+    Word2Vec holds its vocabulary with a vector per word on the driver and broadcasts it, so
+    its size must be bounded.  The estimate is a HyperLogLog count of distinct words occurring
+    at least ``min_count`` times (map-side combined); a larger corpus needs a higher
+    ``min_count``.
+    """
+    words = train.select(F.explode("verse").alias("w"))
+    if cfg.min_count > 1:
+        words = words.groupBy("w").count().filter(F.col("count") >= cfg.min_count)
+    estimate = words.agg(F.approx_count_distinct("w", 0.02)).collect()[0][0] or 0
+    if estimate > cfg.max_vocabulary:
+        raise VocabularyTooLarge(
+            f"about {estimate} words reach min_count={cfg.min_count}; more than max_vocabulary="
+            f"{cfg.max_vocabulary} word vectors would be held on the driver, so raise min_count")
+
+
 def _evaluator() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
 
 
 def cross_validate(train: DataFrame, cfg: TrainingConfig):
     """3-fold search over vector sizes; returns the fitted validator and its grid rows."""
-    w2v = word2vec(cfg.vector_sizes[0], num_partitions=word2vec_partitions(train, cfg), seed=cfg.seed)
+    check_vocabulary(train, cfg)
+    w2v = word2vec(cfg.vector_sizes[0], num_partitions=word2vec_partitions(train, cfg), seed=cfg.seed,
+                   minCount=cfg.min_count)
     lr = logistic_regression(cfg.reg_param, cfg.max_iter)
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
     cv = CrossValidator(estimator=Pipeline(stages=[w2v, lr]), estimatorParamMaps=grid, evaluator=_evaluator(),
@@ -226,8 +252,10 @@ def ensure_word2vec(spark: SparkSession, tables_dir: str, vector_size: int = 100
 
     def build(tmp: str) -> None:
         train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
+        check_vocabulary(train, cfg)
         parts = word2vec_partitions(train, cfg)
-        save_model(word2vec(vector_size, num_partitions=parts, seed=cfg.seed).fit(train), f"{tmp}/model")
+        w2v = word2vec(vector_size, num_partitions=parts, seed=cfg.seed, minCount=cfg.min_count)
+        save_model(w2v.fit(train), f"{tmp}/model")
 
     publish(spark, build, root)
     return Word2VecModel.load(f"{root}/model")

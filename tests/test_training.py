@@ -74,3 +74,14 @@ def test_tuned_model_reloads_with_its_metrics(spark, trained):
     cv = load_tuned(f"{root}/{TUNED_NAME}")
     assert max(cv.avgMetrics) == pytest.approx(m["best_cv_accuracy"])
     assert len(cv.getEstimatorParamMaps()) == 2
+
+
+def test_vocabulary_bound_fails_fast(spark):
+    from refrain.plans.training import VocabularyTooLarge, check_vocabulary
+
+    corpus, _ = _corpus(spark, 30)
+    ex = training_examples(corpus, TrainingConfig())
+    check_vocabulary(ex, TrainingConfig())
+    with pytest.raises(VocabularyTooLarge):
+        check_vocabulary(ex, TrainingConfig(max_vocabulary=5))
+    check_vocabulary(ex, TrainingConfig(max_vocabulary=5, min_count=10_000))
