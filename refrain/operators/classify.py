@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.functions.labels import decode_index, labels_array, most_probable_label, probability_map
+from refrain.functions.labels import decode_index, labels_array, probability_map
 from refrain.sources.models import model_labels
 
 
@@ -56,11 +56,6 @@ def score_text(model: PipelineModel, df: DataFrame, keep: Sequence[str], verse:
     return _scored(model, df, verse).select(*keep, "predicted_genre", "probabilities")
 
 
-def score_with_prediction(model: PipelineModel, df: DataFrame, keep: Sequence[str], verse: str = "verse") -> DataFrame:
-    """As :func:`score_text`, also keeping the numeric ``prediction``."""
-    return _scored(model, df, verse).select(*keep, "prediction", "predicted_genre", "probabilities")
-
-
 def accuracy_summary(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Verses, correct verses, accuracy and the largest single-label share, in one aggregation."""
     per_label = scored.groupBy(label).agg(
@@ -88,7 +83,3 @@ def confusion_counts(scored: DataFrame, labels: Sequence[str], label: str = "lab
         decode_index(prediction, labels).alias("predicted_genre"),
         "n",
     )
-
-
-def pick_most_probable(probabilities: str, labels: Sequence[str]):
-    return most_probable_label(probabilities, labels)

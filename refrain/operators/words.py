@@ -7,18 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.functions.stemming import stem_word, stem_words
-from refrain.functions.text import clean_text, remove_stop_words, text_to_words, tokenize
-
-
-def add_words(df: DataFrame, text: str = "lyrics", out: str = "words") -> DataFrame:
-    """Cleaned, tokenized words without stop words, as an array per row."""
-    return df.withColumn(out, text_to_words(text))
-
-
-def add_stemmed_words(df: DataFrame, text: str = "lyrics", out: str = "verse") -> DataFrame:
-    """Words of each row replaced by their stems, in text order, repeats and empty words kept."""
-    return df.withColumn(out, stem_words(text_to_words(text)))
+from refrain.functions.stemming import stem_word
+from refrain.functions.text import clean_text, remove_stop_words, tokenize
 
 
 def explode_words(df: DataFrame, words: str = "words", keys: Sequence[str] = ("song_id",),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.hashing import fold_of
 from refrain.operators.classify import accuracy_summary, coefficient_table, logistic_regression
-from refrain.operators.embedding import embedding_array, word2vec, word_vectors
+from refrain.operators.embedding import embed, embedding_array, word2vec, word_vectors
 from refrain.operators.transformers import LyricsToVerse
 from refrain.operators.verses import document_verses, line_verses
 from refrain.plans.corpus import LYRICS, EmptyTrainingSet, corpus_labels, prepared
@@ -269,7 +269,7 @@ def learn_word_vectors(spark: SparkSession, tables_dir: str, vector_size: int =
 def embed_verses(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
     model = ensure_word2vec(spark, tables_dir, vector_size)
     verses = training_examples(prepared(spark, tables_dir), TrainingConfig())
-    return model.transform(verses).select("row_id", "verse_id", embedding_array("features"))
+    return embed(model, verses).select("row_id", "verse_id", embedding_array("features"))
 
 
 def fit_genre_logreg(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:

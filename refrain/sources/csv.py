@@ -14,11 +14,12 @@ def read_text_csv(
     path: str,
     columns: Sequence[str],
     multi_line: bool = True,
+    escape: str = '"',
 ) -> DataFrame:
     """Read headered CSV files with every column as text (no type inference).
 
     Quoted fields keep their line breaks, CRs and commas; a doubled quote inside a quoted
-    field is one quote.  ``multi_line`` keeps quoted line breaks inside a record, at the cost
+    field is one quote (``escape``).  ``multi_line`` keeps quoted line breaks inside a record, at the cost
     of reading each file in one task, so a large corpus should arrive as many files.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
@@ -27,7 +28,7 @@ def read_text_csv(
         .option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
-        .option("escape", '"')
+        .option("escape", escape)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -65,11 +65,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a table folder was written to the end (it holds a ``_SUCCESS`` marker)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def fingerprint(spark: SparkSession, paths: list[str], **params) -> str:
     """A short digest of input files (path, size, modification time) and job parameters.
 

@@ -89,3 +89,13 @@ def test_canonical_names(spark):
     df = spark.createDataFrame([(x,) for x in raw], "g string")
     got = [r["c"] for r in df.select(canonical_name("g").alias("c")).collect()]
     assert got == ["POP", "HIP HOP", None, None, None, None, None, None, "RAP"]
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    from refrain.operators.corpus import random_split
+
+    df = spark.range(0, 2000).coalesce(2)
+    train, test = random_split(df, (0.8, 0.2), 42)
+    a = {r["id"] for r in train.collect()}
+    b = {r["id"] for r in test.collect()}
+    assert not (a & b) and len(a | b) == 2000

@@ -65,3 +65,16 @@ def test_spread_only_small_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
+
+
+def test_separate_text_stages_equal_the_combined_stage(spark, scratch):
+    from refrain.operators.transformers import verse_stages
+
+    # made-up lyrics, including null and wordless texts
+    df = spark.createDataFrame([(1, "Running dogs, and CATS!"), (2, "the of"), (3, ""), (4, None)], "id int, lyrics string")
+    model = Pipeline(stages=verse_stages("lyrics", "v")).fit(df)
+    save_model(model, os.path.join(scratch, "stages"))
+    staged = {r["id"]: r["v"] for r in PipelineModel.load(os.path.join(scratch, "stages")).transform(df).collect()}
+    combined = {r["id"]: r["verse"] for r in LyricsToVerse().transform(df).collect()}
+    assert staged == {1: ["run", "dog", "cat"], 2: [], 3: [""], 4: None}
+    assert {k: v for k, v in staged.items() if v is not None} == {k: v for k, v in combined.items() if k != 4}
