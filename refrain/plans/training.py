@@ -12,7 +12,7 @@ metrics are written beside it.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.functions.hashing import fold_of
-from refrain.operators.classify import accuracy_summary, coefficient_table, logistic_regression
+from refrain.operators.classify import accuracy_summary, coefficient_table, confusion_counts, logistic_regression
 from refrain.operators.embedding import embed, embedding_array, word2vec, word_vectors
 from refrain.operators.transformers import LyricsToVerse
 from refrain.operators.verses import document_verses, line_verses
@@ -51,7 +51,6 @@ class TrainingConfig:
     min_count: int = 1
     max_vocabulary: int = 5_000_000
     parallelism: int = 3
-    extra: dict = field(default_factory=dict)
 
 
 def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
@@ -234,8 +233,6 @@ def evaluate_genre_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from refrain.operators.classify import confusion_counts
-
     labels = corpus_labels(spark, tables_dir)
     return confusion_counts(_scored_test(spark, tables_dir), labels)
 
@@ -252,10 +249,14 @@ def ensure_word2vec(spark: SparkSession, tables_dir: str, vector_size: int = 100
 
     def build(tmp: str) -> None:
         train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-        check_vocabulary(train, cfg)
-        parts = word2vec_partitions(train, cfg)
-        w2v = word2vec(vector_size, num_partitions=parts, seed=cfg.seed, minCount=cfg.min_count)
-        save_model(w2v.fit(train), f"{tmp}/model")
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            check_vocabulary(train, cfg)
+            parts = word2vec_partitions(train, cfg)
+            w2v = word2vec(vector_size, num_partitions=parts, seed=cfg.seed, minCount=cfg.min_count)
+            save_model(w2v.fit(train), f"{tmp}/model")
+        finally:
+            train.unpersist()
 
     publish(spark, build, root)
     return Word2VecModel.load(f"{root}/model")
