@@ -22,10 +22,19 @@ TEXT_KEY = "lyrics"
 KEEP = ["request_id", "received_at", "client", "status"]
 
 
+# A body holding one object and nothing after it, around optional JSON whitespace.
+_ONE_OBJECT = "(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*$"
+
+
+def _object_keys(b: Column) -> Column:
+    """Top-level keys of a body that is exactly one JSON object, else null."""
+    return F.when(b.rlike(_ONE_OBJECT), F.json_object_keys(b))
+
+
 def request_status(body: str | Column) -> Column:
     """``ok`` for a JSON object body, else ``invalid_body`` (empty, malformed or not an object)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(F.json_object_keys(b).isNull(), F.lit("invalid_body")).otherwise(F.lit("ok"))
+    return F.when(_object_keys(b).isNull(), F.lit("invalid_body")).otherwise(F.lit("ok"))
 
 
 def request_text(body: str | Column, key: str = TEXT_KEY) -> Column:
@@ -34,7 +43,7 @@ def request_text(body: str | Column, key: str = TEXT_KEY) -> Column:
     A JSON null gives null, a number or boolean its JSON text; invalid bodies give null.
     """
     b = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(b)
+    keys = _object_keys(b)
     return (
         F.when(keys.isNull(), F.lit(None).cast("string"))
         .when(F.array_contains(keys, key), F.get_json_object(b, f"$.{key}"))
