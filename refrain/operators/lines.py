@@ -40,15 +40,19 @@ def number_lines(df: DataFrame, group: str = "sheet_id", order: str = "line_no",
     bucket is offset by the row counts of the group's earlier buckets.  A group of any size is
     thus spread over many tasks; the offsets come from a pre-aggregated count per bucket.
     """
-    bucket = F.floor(F.col(order) / F.lit(bucket_size)).alias("_bucket")
+    bucket = F.coalesce(F.floor(F.col(order) / F.lit(bucket_size)), F.lit(-1))
     rows = df.withColumn("_bucket", bucket)
     counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(F.col(group).alias("_g"), F.col("_bucket").alias("_b"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(group, "_bucket").orderBy(F.col(order).asc())
     numbered = rows.withColumn("_local", F.row_number().over(local))
-    return numbered.join(offsets, [group, "_bucket"]).withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")
+    # Null-safe keys keep rows with a null group and add no null filter to one side only, so
+    # both sides share one scan and one shuffle of the input.
+    on = F.col(group).eqNullSafe(F.col("_g")) & F.col("_bucket").eqNullSafe(F.col("_b"))
+    return numbered.join(offsets, on).withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset", "_g", "_b")
 
 
 def verse_number(row_number: str = "row_number", sentences_in_verse: int = 4):
