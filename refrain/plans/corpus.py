@@ -9,6 +9,7 @@ same wherever they are used, and a rerun on unchanged input reuses them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from refrain.operators.corpus import (
 )
 from refrain.sources.tables import fingerprint, publish, read_table, spread, table_path, workspace, write_table
 
+LOG = logging.getLogger("refrain")
 LYRICS = "song_lyrics"
 SEED = 42
 TRAIN_TEST = (0.8, 0.2)
@@ -62,6 +64,12 @@ def build_corpus_table(spark: SparkSession, raw: DataFrame, location: str, domai
         [(name, float(i), n) for i, (name, n) in enumerate(counts)], "genre string, label double, n_rows bigint"
     )
     write_table(labels.coalesce(1), f"{location}/labels")
+    names = [name for name, _ in counts]
+    report = split_statistics(with_label(kept, names))
+    write_table(report.coalesce(1), f"{location}/report")
+    sides = {r["split"]: r["n_rows"] for r in spark.read.parquet(f"{location}/report").collect()}
+    LOG.info("prepared corpus at %s: %d valid rows, %d train, %d test; labels %s", location,
+             sides.get("all", 0), sides.get("train", 0), sides.get("test", 0), names)
 
 
 def prepared_corpus_table(spark: SparkSession, tables_dir: str, domain: Sequence[str] = GENRES,
@@ -104,8 +112,16 @@ def index_genre_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_split_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and label names per split ('all', 'train', 'test'); fails on an empty train side."""
-    df = prepared(spark, tables_dir)
+    """Rows and label names per split ('all', 'train', 'test'); fails on an empty train side.
+
+    The report is written when the corpus is prepared, so this reads a three-row table.
+    """
+    prepared(spark, tables_dir)
+    return spark.read.parquet(f"{prepared_corpus_table(spark, tables_dir)}/report")
+
+
+def split_statistics(df: DataFrame) -> DataFrame:
+    """Rows and label names (in label order) of each split and of all rows together."""
     per_label = df.groupBy("split", "label", "genre").agg(F.count(F.lit(1)).alias("n"))
     overall = per_label.groupBy("label", "genre").agg(F.sum("n").alias("n")).withColumn("split", F.lit("all"))
     both = per_label.unionByName(overall)
