@@ -49,7 +49,7 @@ class TrainingConfig:
     word2vec_partitions: int | None = None
     words_per_partition: int = 250_000
     min_count: int = 1
-    max_vocabulary: int = 5_000_000
+    max_vocabulary: int = 2_000_000
     parallelism: int = 3
 
 

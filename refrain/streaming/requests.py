@@ -92,8 +92,12 @@ def run_scoring_stream(stream: DataFrame, model: PipelineModel, output_dir: str,
 
 
 def score_request_folder(spark: SparkSession, source_dir: str, pattern: str, model_dir: str, output_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score every request file that has arrived, resuming from the checkpoint; returns the output table."""
+                         checkpoint_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Score every request file that has arrived, resuming from the checkpoint; returns the output table.
+
+    A backlog is taken in micro-batches of at most ``max_files_per_trigger`` files, so the
+    size of one batch does not grow with the backlog.
+    """
     model = load_pipeline(model_dir)
     query = run_scoring_stream(request_stream(spark, source_dir, pattern, max_files_per_trigger),
                                model, output_dir, checkpoint_dir)
