@@ -3,8 +3,8 @@
 :func:`stem` is the plain Python word stemmer, written from the published description of
 the Porter2 algorithm.  :func:`stem_words` wraps it in an Arrow UDF over ``array<string>``
 columns: each Arrow batch is flattened, its distinct words are stemmed once (with a bounded
-per-worker cache across batches), and the lists are rebuilt with the original offsets, so
-only the word arrays cross into Python and no shuffle is needed.
+cache shared by the batches of a task), and the lists are rebuilt with the original offsets,
+so only the word arrays cross into Python and no shuffle is needed.
 """
 
 from __future__ import annotations
