@@ -38,6 +38,9 @@ def read_text_csv(
 
 
 def read_lyrics_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a lyrics corpus from CSV: ``song_id, lyrics, genre`` with ``song_id`` as BIGINT."""
+    """Read a lyrics corpus from CSV: ``song_id, lyrics, genre`` with ``song_id`` as BIGINT.
+
+    An id that is not a whole number reads as null instead of failing the scan.
+    """
     raw = read_text_csv(spark, path, columns)
-    return raw.select(F.col("song_id").cast("bigint").alias("song_id"), "lyrics", "genre")
+    return raw.select(F.col("song_id").try_cast("bigint").alias("song_id"), "lyrics", "genre")
