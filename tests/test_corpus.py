@@ -99,3 +99,21 @@ def test_random_split_is_disjoint_and_complete(spark):
     a = {r["id"] for r in train.collect()}
     b = {r["id"] for r in test.collect()}
     assert not (a & b) and len(a | b) == 2000
+
+
+def test_corpus_table_keeps_repeats_apart(spark, scratch):
+    from refrain.plans.corpus import build_corpus_table
+
+    # made-up raw rows: an exact copy, a tab-prefixed label, null fields and a junk text
+    rows = [(1, "blue night", "Jazz"), (1, "blue night", "Jazz"), (2, "road", " ROCK "), (3, "x", "\tPop"),
+            (4, None, "pop"), (5, "solo", None), (6, "!!!", "pop"), (7, "日本 rock", "rock")]
+    raw = spark.createDataFrame(rows, "song_id bigint, lyrics string, genre string")
+    build_corpus_table(spark, raw, scratch + "/corpus")
+    table = spark.read.parquet(scratch + "/corpus/rows").collect()
+    assert len(table) == 8 and len({r["row_id"] for r in table}) == 8
+    reasons = sorted((r["song_id"], r["reason"]) for r in table if r["split"] == "rejected")
+    assert reasons == [(3, "unknown_genre"), (4, "null_lyrics"), (5, "null_genre"), (6, "no_word_character")]
+    labels = {r["genre"]: (r["label"], r["n_rows"]) for r in spark.read.parquet(scratch + "/corpus/labels").collect()}
+    assert labels == {"jazz": (0.0, 2), "rock": (1.0, 2)}
+    report = {r["split"]: r["n_rows"] for r in spark.read.parquet(scratch + "/corpus/report").collect()}
+    assert report["all"] == 4
