@@ -50,6 +50,7 @@ class TrainingConfig:
     words_per_partition: int = 250_000
     min_count: int = 1
     max_vocabulary: int = 2_000_000
+    rows_per_partition: int = 100_000
     parallelism: int = 3
 
 
@@ -78,6 +79,16 @@ def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
     return max(1, min(wanted, train.sparkSession.sparkContext.defaultParallelism))
 
 
+def compact(df: DataFrame, n_rows: int, rows_per_partition: int) -> DataFrame:
+    """Merge partitions (without a shuffle) down to one per ``rows_per_partition`` rows.
+
+    Iterative fits run one job per iteration, so a small training set spread over many
+    partitions pays task overhead on every iteration; a large one keeps its partitioning.
+    """
+    wanted = max(1, -(-int(n_rows) // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 class VocabularyTooLarge(RuntimeError):
     """Raised before a Word2Vec fit whose vocabulary would not fit on the driver."""
 
@@ -142,6 +153,7 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
         counts = {r["split"]: r for r in examples.groupBy("split").agg(F.count(F.lit(1)).alias("verses")).collect()}
         if "train" not in counts:
             raise EmptyTrainingSet("no training verse to fit")
+        train = compact(train, counts["train"]["verses"], cfg.rows_per_partition)
         cv_model, grid_rows, best = cross_validate(train, cfg)
         best_model: PipelineModel = cv_model.bestModel
         text_col = "lyrics" if cfg.unit == "document" else "line"
@@ -278,5 +290,10 @@ def fit_genre_logreg(spark: SparkSession, tables_dir: str, vector_size: int = 10
     cfg = TrainingConfig()
     model = ensure_word2vec(spark, tables_dir, vector_size, cfg)
     train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-    lr = logistic_regression(cfg.reg_param, cfg.max_iter).fit(model.transform(train))
+    embedded = model.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        features = compact(embedded, embedded.count(), cfg.rows_per_partition)
+        lr = logistic_regression(cfg.reg_param, cfg.max_iter).fit(features)
+    finally:
+        embedded.unpersist()
     return coefficient_table(spark, lr)
