@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrain.functions.text import GENRES
+from refrain.operators.verses import feed_verses
 from refrain.plans import corpus, feed, numeric, quality, scoring, text, training
 from refrain.streaming import requests
 from tests import plain_text as P
@@ -248,7 +249,7 @@ def test_word_vectors_and_embeddings(spark, d, prep):
     train_words = {w for r in prep if r["split"] == "train" for w in (P.verse(r["lyrics"]) or [])}
     assert set(vectors) == train_words
     emb = {r["row_id"]: np.array(r["features"]) for r in training.embed_verses(spark, d).collect()}
-    for r in prep[:200]:
+    for r in prep:
         v = P.verse(r["lyrics"])
         if not v:
             continue
@@ -284,3 +285,67 @@ def test_quality_reports(spark, d, prep):
         tests = [r for r in prep if r["split"] == "test" and r["genre"] == g]
         assert leak[g]["n_test"] == len(tests)
         assert leak[g]["n_leaked"] == sum(r["lyrics"] in train_texts for r in tests)
+
+
+def test_centre_assignment_and_profile(spark, d):
+    tracks = {r["track_id"]: r for r in numeric.flagged_tracks(spark, d).collect()}
+    clusters = {r["track_id"]: r for r in numeric.cluster_tracks(spark, d).collect()}
+    centres = {r["cluster"]: np.array(r["centre"]) for r in clusters.values()}
+    assigned = {r["track_id"]: r for r in numeric.assign_tracks_to_centres(spark, d).collect()}
+    usable = {t for t, r in tracks.items() if r["problem"] in (None, "null_label")}
+    assert set(assigned) == usable
+    model_centres = numeric.ensure_kmeans(spark, d).clusterCenters()
+    for t, r in assigned.items():
+        dists = [float(np.linalg.norm(np.array(tracks[t]["features"]) - c)) for c in model_centres]
+        assert r["cluster"] == int(np.argmin(dists))
+        assert r["distance"] == pytest.approx(min(dists), rel=1e-9, abs=1e-9)
+    profile = {r["cluster"]: r for r in numeric.cluster_label_profile(spark, d).collect()}
+    for k in centres:
+        members = [tracks[t]["label"] for t, r in assigned.items() if r["cluster"] == k]
+        finite = [y for y in members if y is not None and math.isfinite(y)]
+        assert profile[k]["n_tracks"] == len(members) and profile[k]["n_labelled"] == len(finite)
+        assert profile[k]["avg_label"] == pytest.approx(sum(finite) / len(finite))
+        assert (profile[k]["min_label"], profile[k]["max_label"]) == (min(finite), max(finite))
+
+
+def test_elastic_net_predictions_follow_terms(spark, d):
+    terms = {r["term"]: r["value"] for r in numeric.fit_elastic_net_job(spark, d).collect()}
+    tracks = {r["track_id"]: r for r in numeric.flagged_tracks(spark, d).collect()}
+    for r in numeric.predict_elastic_net(spark, d).collect():
+        x = tracks[r["track_id"]]["features"]
+        expected = terms["intercept"] + sum(terms[f"f{j}"] * x[j] for j in range(8))
+        assert r["prediction"] == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
+def test_logreg_beats_majority_on_training_verses(spark, d, prep):
+    coef = sorted(training.fit_genre_logreg(spark, d).collect(), key=lambda r: r["label"])
+    w = np.array([r["coefficients"] for r in coef])
+    b = np.array([r["intercept"] for r in coef])
+    emb = {r["row_id"]: np.array(r["features"]) for r in training.embed_verses(spark, d).collect()}
+    train = [r for r in prep if r["split"] == "train" and r["row_id"] in emb]
+    x = np.array([emb[r["row_id"]] for r in train])
+    y = np.array([r["label"] for r in train])
+    predicted = np.argmax(x @ w.T + b, axis=1)
+    majority = max(Counter(y).values()) / len(y)
+    assert (predicted == y).mean() >= majority
+
+
+def test_line_verse_training_and_scoring(spark, d):
+    from refrain.plans.training import TrainingConfig, ensure_model
+
+    m = training.train_line_verse_classifier(spark, d).first()
+    root = ensure_model(spark, d, TrainingConfig(unit="line"))
+    full = spark.read.parquet(f"{root}/metrics").first()
+    assert 0 <= m["best_cv_accuracy"] <= 1 and m["test_accuracy"] > full["test_majority_share"]
+    assert m["n_train_verses"] > 0 and m["n_test_verses"] > 0
+    scored = scoring.score_lyric_lines(spark, d).collect()
+    feed_rows = spark.read.parquet(os.path.join(d, "lyric_lines.parquet"))
+    verses = {(r["sheet_id"], r["verse_id"]): r["verse"] for r in feed_verses(feed_rows, domain=None).collect()}
+    assert {(r["sheet_id"], r["verse_id"]) for r in scored} == set(verses)
+    by_verse = {}
+    for r in scored:
+        p = r["probabilities"]
+        assert sum(p.values()) == pytest.approx(1.0, abs=1e-9)
+        assert r["predicted_genre"] == max(p, key=lambda k: p[k])
+        key = tuple(verses[(r["sheet_id"], r["verse_id"])])
+        assert by_verse.setdefault(key, p) == p
