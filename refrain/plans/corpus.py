@@ -22,7 +22,7 @@ from refrain.operators.corpus import (
     drop_incomplete,
     filter_has_word,
     filter_known_labels,
-    fit_label_index,
+    order_labels,
     normalize_genre_labels,
     random_split_column,
     rejection_reason,
@@ -59,17 +59,26 @@ def build_corpus_table(spark: SparkSession, raw: DataFrame, location: str, domai
     )
     write_table(rows, f"{location}/rows", partition_by=["split"])
     kept = spark.read.parquet(f"{location}/rows").filter(F.col("split").isin("train", "test"))
-    counts = fit_label_index(kept, "genre")
-    labels = spark.createDataFrame(
-        [(name, float(i), n) for i, (name, n) in enumerate(counts)], "genre string, label double, n_rows bigint"
-    )
+    # One aggregation gives both the label index and the split report: at most two rows per
+    # domain name, so it is collected and both small tables are formed on the driver.
+    per_side = [(r["split"], r["genre"], int(r["n"])) for r in
+                kept.groupBy("split", "genre").agg(F.count(F.lit(1)).alias("n")).collect()]
+    totals: dict[str, int] = {}
+    for _, genre, n in per_side:
+        totals[genre] = totals.get(genre, 0) + n
+    names = order_labels(list(totals.items()))
+    labels = spark.createDataFrame([(g, float(i), totals[g]) for i, g in enumerate(names)],
+                                   "genre string, label double, n_rows bigint")
     write_table(labels.coalesce(1), f"{location}/labels")
-    names = [name for name, _ in counts]
-    report = split_statistics(with_label(kept, names))
+    report_rows = []
+    for side in ("all", "train", "test"):
+        present = {g for s, g, _ in per_side if side == "all" or s == side}
+        n = sum(c for s, _, c in per_side if side == "all" or s == side)
+        report_rows.append((side, n, [g for g in names if g in present]))
+    report = spark.createDataFrame(report_rows, "split string, n_rows bigint, labels array<string>")
     write_table(report.coalesce(1), f"{location}/report")
-    sides = {r["split"]: r["n_rows"] for r in spark.read.parquet(f"{location}/report").collect()}
     LOG.info("prepared corpus at %s: %d valid rows, %d train, %d test; labels %s", location,
-             sides.get("all", 0), sides.get("train", 0), sides.get("test", 0), names)
+             report_rows[0][1], report_rows[1][1], report_rows[2][1], names)
 
 
 def prepared_corpus_table(spark: SparkSession, tables_dir: str, domain: Sequence[str] = GENRES,

@@ -63,6 +63,8 @@ def test_split_stats(spark, d, prep):
     assert rows["all"]["n_rows"] == len(prep) == rows["train"]["n_rows"] + rows["test"]["n_rows"]
     labels = {r["label"]: r["genre"] for r in prep}
     assert rows["all"]["labels"] == [labels[k] for k in sorted(labels)]
+    recomputed = {r["split"]: (r["n_rows"], r["labels"]) for r in corpus.split_statistics(corpus.prepared(spark, d)).collect()}
+    assert recomputed == {k: (v["n_rows"], v["labels"]) for k, v in rows.items()}
 
 
 def test_text_hash_split(spark, d):
