@@ -89,17 +89,29 @@ def prepared_corpus_table(spark: SparkSession, tables_dir: str, domain: Sequence
     return publish(spark, lambda tmp: build_corpus_table(spark, raw, tmp, domain, weights, seed), location)
 
 
+# Small facts of a published corpus table, which never changes once published.
+_SUMMARY: dict[str, tuple[list[str], int]] = {}
+
+
+def _summary(spark: SparkSession, location: str) -> tuple[list[str], int]:
+    """Label names in index order and the number of training rows of a published corpus."""
+    if location not in _SUMMARY:
+        names = [r["genre"] for r in spark.read.parquet(f"{location}/labels").orderBy("label").collect()]
+        report = {r["split"]: r["n_rows"] for r in spark.read.parquet(f"{location}/report").collect()}
+        _SUMMARY[location] = (names, int(report.get("train", 0)))
+    return _SUMMARY[location]
+
+
 def label_list(spark: SparkSession, location: str) -> list[str]:
     """Genre names ordered by label index (a handful of rows, bounded by the domain)."""
-    rows = spark.read.parquet(f"{location}/labels").orderBy("label").collect()
-    return [r["genre"] for r in rows]
+    return list(_summary(spark, location)[0])
 
 
 def prepared(spark: SparkSession, tables_dir: str, check_train: bool = True) -> DataFrame:
     """Kept rows: ``row_id, song_id, lyrics, genre, label, split``; fails on an empty train side."""
     location = prepared_corpus_table(spark, tables_dir)
     rows = spark.read.parquet(f"{location}/rows").filter(F.col("split").isin("train", "test"))
-    if check_train and rows.filter(F.col("split") == "train").limit(1).count() == 0:
+    if check_train and _summary(spark, location)[1] == 0:
         raise EmptyTrainingSet("corpus preparation left no training row")
     labels = label_list(spark, location)
     return with_label(rows, labels).select("row_id", "song_id", "lyrics", "genre", "label", "split")

@@ -117,3 +117,19 @@ def test_corpus_table_keeps_repeats_apart(spark, scratch):
     assert labels == {"jazz": (0.0, 2), "rock": (1.0, 2)}
     report = {r["split"]: r["n_rows"] for r in spark.read.parquet(scratch + "/corpus/report").collect()}
     assert report["all"] == 4
+
+
+def test_empty_training_side_fails(spark, scratch):
+    import pytest
+
+    from refrain.plans import corpus as plans
+
+    # made-up table in which no row passes preparation
+    d = scratch + "/tables"
+    spark.createDataFrame([(1, "!!!", "pop"), (2, "words", "soul")], "song_id bigint, lyrics string, genre string") \
+        .write.parquet(d + "/song_lyrics.parquet")
+    with pytest.raises(plans.EmptyTrainingSet):
+        plans.prepare_training_corpus(spark, d)
+    with pytest.raises(plans.EmptyTrainingSet):
+        plans.corpus_split_stats(spark, d)
+    assert sorted(r["reason"] for r in plans.dropped_rows_report(spark, d).collect()) == ["no_word_character", "unknown_genre"]
