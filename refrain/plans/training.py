@@ -12,13 +12,15 @@ metrics are written beside it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
+import numpy as np
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, Word2VecModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,12 @@ class TrainingConfig:
     num_folds: int = 3
     sentences_in_verse: int = 4
     seed: int = 42
-    word2vec_partitions: int | None = None
+    word2vec_partitions: int | None = 1
     words_per_partition: int = 250_000
     min_count: int = 1
     max_vocabulary: int = 2_000_000
     rows_per_partition: int = 100_000
-    parallelism: int = 3
+    parallelism: int | None = None
 
 
 def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
@@ -66,11 +68,12 @@ def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
 
 
 def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
-    """Word2Vec partitions for a training set: the configured number, or one per
-    ``words_per_partition`` training words, at most the cluster's default parallelism.
+    """Word2Vec partitions for a training set: the configured number (one by default), or with
+    ``word2vec_partitions=None`` one per ``words_per_partition`` training words, at most the
+    cluster's default parallelism.
 
-    The count depends only on the data and the cluster size, so reruns agree; a small corpus
-    trains in one partition, exactly as an unpartitioned fit.
+    One partition is the default because Spark ML's Word2Vec gives different vectors on every
+    run once it trains on several partitions; reproducible vectors cost a single-task fit.
     """
     if cfg.word2vec_partitions:
         return cfg.word2vec_partitions
@@ -116,23 +119,43 @@ def _evaluator() -> MulticlassClassificationEvaluator:
 
 
 def cross_validate(train: DataFrame, cfg: TrainingConfig):
-    """3-fold search over vector sizes; returns the fitted validator and its grid rows."""
+    """k-fold search over vector sizes by mean held-out verse accuracy, then a refit.
+
+    Every (fold, grid point) fit is independent, so up to ``parallelism`` of them (all by
+    default) run at once as concurrent Spark jobs; folds come from the ``fold`` column.
+    Returns a ``CrossValidatorModel`` (best pipeline refitted on all rows, mean and standard
+    deviation per grid point), the grid rows, the best index and the per-fold accuracies.
+    """
     check_vocabulary(train, cfg)
     w2v = word2vec(cfg.vector_sizes[0], num_partitions=word2vec_partitions(train, cfg), seed=cfg.seed,
                    minCount=cfg.min_count)
     lr = logistic_regression(cfg.reg_param, cfg.max_iter)
+    pipeline = Pipeline(stages=[w2v, lr])
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
-    cv = CrossValidator(estimator=Pipeline(stages=[w2v, lr]), estimatorParamMaps=grid, evaluator=_evaluator(),
-                        numFolds=cfg.num_folds, foldCol="fold", seed=cfg.seed, parallelism=cfg.parallelism)
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    evaluator = _evaluator()
+    tasks = [(fold, i) for fold in range(cfg.num_folds) for i in range(len(grid))]
+
+    def fit_and_score(task):
+        fold, i = task
+        model = pipeline.fit(train.filter(F.col("fold") != fold), grid[i])
+        return fold, i, evaluator.evaluate(model.transform(train.filter(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(max_workers=cfg.parallelism or len(tasks)) as pool:
+        scores = list(pool.map(inheritable_thread_target(train.sparkSession)(fit_and_score), tasks))
+    per_grid = [[acc for _, i, acc in sorted(scores) if i == g] for g in range(len(grid))]
+    means = [float(np.mean(a)) for a in per_grid]
+    stds = [float(np.std(a)) for a in per_grid]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    tuned = CrossValidatorModel(pipeline.fit(train, grid[best]), avgMetrics=means, stdMetrics=stds)
+    for param, value in ((tuned.estimator, pipeline), (tuned.estimatorParamMaps, grid), (tuned.evaluator, evaluator),
+                         (tuned.numFolds, cfg.num_folds), (tuned.foldCol, "fold"), (tuned.seed, cfg.seed)):
+        tuned.set(param, value)
     rows = [
-        (i, cfg.sentences_in_verse, int(cfg.vector_sizes[i]), float(cfg.reg_param), int(cfg.max_iter),
-         float(metrics[i]), i == best)
-        for i in range(len(metrics))
+        (i, cfg.sentences_in_verse, int(cfg.vector_sizes[i]), float(cfg.reg_param), int(cfg.max_iter), means[i], i == best)
+        for i in range(len(means))
     ]
-    return model, rows, best
+    folds = [(i, int(cfg.vector_sizes[i]), fold, float(acc)) for fold, i, acc in sorted(scores)]
+    return tuned, rows, best, folds
 
 
 GRID_SCHEMA = ("grid_index int, sentences_in_verse int, vector_size int, reg_param double, max_iter int, "
@@ -145,7 +168,8 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
 
     Writes ``<model_root>/logreg_custom`` (the model with its label list, overwriting),
     ``<model_root>/cross_validation`` (the fitted validator: grid, fold metrics, best model),
-    ``<model_root>/tuning`` (mean fold accuracy per grid point) and ``<model_root>/metrics``.
+    ``<model_root>/tuning`` (mean fold accuracy per grid point), ``<model_root>/folds``
+    (accuracy per grid point and fold) and ``<model_root>/metrics``.
     """
     examples = training_examples(corpus, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -154,7 +178,7 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
         if "train" not in counts:
             raise EmptyTrainingSet("no training verse to fit")
         train = compact(train, counts["train"]["verses"], cfg.rows_per_partition)
-        cv_model, grid_rows, best = cross_validate(train, cfg)
+        cv_model, grid_rows, best, fold_rows = cross_validate(train, cfg)
         best_model: PipelineModel = cv_model.bestModel
         text_col = "lyrics" if cfg.unit == "document" else "line"
         full = PipelineModel(stages=[
@@ -165,6 +189,8 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
         save_model(full, f"{model_root}/{MODEL_NAME}")
         save_model(cv_model, f"{model_root}/{TUNED_NAME}")
         write_table(spark.createDataFrame(grid_rows, GRID_SCHEMA).coalesce(1), f"{model_root}/tuning")
+        write_table(spark.createDataFrame(fold_rows, "grid_index int, vector_size int, fold int, accuracy double").coalesce(1),
+                    f"{model_root}/folds")
         test = best_model.transform(examples.filter(F.col("split") == "test"))
         summary = accuracy_summary(test).collect()[0]
         corpus_sides = {r["split"]: r["n"] for r in corpus.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -217,6 +243,12 @@ def tune_genre_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/tuning")
 
 
+def fold_accuracy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out verse accuracy of every grid point on every fold, beside its vector size."""
+    root = ensure_model(spark, tables_dir)
+    return spark.read.parquet(f"{root}/folds")
+
+
 def report_model_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best mean fold accuracy (null when none), its grid index, and the test accuracy.
 

@@ -85,3 +85,13 @@ def test_vocabulary_bound_fails_fast(spark):
     with pytest.raises(VocabularyTooLarge):
         check_vocabulary(ex, TrainingConfig(max_vocabulary=5))
     check_vocabulary(ex, TrainingConfig(max_vocabulary=5, min_count=10_000))
+
+
+def test_fold_accuracies_average_to_the_grid_means(spark, trained):
+    _, _, root, _ = trained
+    grid = {r["grid_index"]: r["mean_accuracy"] for r in spark.read.parquet(f"{root}/tuning").collect()}
+    folds = spark.read.parquet(f"{root}/folds").collect()
+    assert len(folds) == 3 * len(grid)
+    for g, mean in grid.items():
+        accs = [r["accuracy"] for r in folds if r["grid_index"] == g]
+        assert sum(accs) / len(accs) == pytest.approx(mean)
