@@ -12,6 +12,13 @@ STEMS = {
     "succeed": "succeed", "generously": "generous", "": "", "by": "by", "owing": "owe",
     "consign": "consign", "consigned": "consign", "consistency": "consist", "knightly": "knight",
     "conspiracy": "conspiraci", "traditional": "tradit", "controllable": "control", "hopping": "hop",
+    "abandonment": "abandon", "abasement": "abas", "abhorrence": "abhorr", "ability": "abil", "able": "abl",
+    "ably": "abli", "abominable": "abomin", "absolutely": "absolut", "abstinence": "abstin",
+    "abundance": "abund", "academy": "academi", "acceptance": "accept", "accompanied": "accompani",
+    "accordingly": "accord", "accurately": "accur", "acknowledge": "acknowledg", "actually": "actual",
+    "adequately": "adequ", "admiration": "admir", "hopefully": "hope", "happily": "happili",
+    "skiing": "ski", "ponies": "poni", "ivies": "ivi", "sing": "sing", "communication": "communic",
+    "arsenal": "arsenal",
 }
 
 
