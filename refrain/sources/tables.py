@@ -99,15 +99,21 @@ def publish(spark: SparkSession, build, path: str) -> str:
     """
     if path_exists(spark, path):
         return path
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    build(tmp)
     p, fs = _fs(spark, path)
+    # A leading underscore keeps the fresh folder hidden from table listings wherever it lands.
+    tmp = f"{p.getParent().toString()}/_{p.getName()}.tmp-{uuid.uuid4().hex}"
+    build(tmp)
     t, _ = _fs(spark, tmp)
     fs.mkdirs(p.getParent())
     if not fs.rename(t, p):
         if not fs.exists(p):
             raise RuntimeError(f"could not publish {path}")
         fs.delete(t, True)
+    else:
+        # Renaming onto a folder that appeared meanwhile moves the fresh folder inside it.
+        nested = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, t.getName())
+        if fs.exists(nested):
+            fs.delete(nested, True)
     return path
 
 

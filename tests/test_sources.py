@@ -78,3 +78,15 @@ def test_separate_text_stages_equal_the_combined_stage(spark, scratch):
     combined = {r["id"]: r["verse"] for r in LyricsToVerse().transform(df).collect()}
     assert staged == {1: ["run", "dog", "cat"], 2: [], 3: [""], 4: None}
     assert {k: v for k, v in staged.items() if v is not None} == {k: v for k, v in combined.items() if k != 4}
+
+
+def test_publish_keeps_the_winner_of_a_race(spark):
+    target = workspace(spark, "test-race", fingerprint(spark, [], nonce=os.getpid()))
+
+    def build(tmp):
+        spark.range(5).write.parquet(target)
+        spark.range(3).write.parquet(tmp)
+
+    assert publish(spark, build, target) == target
+    assert spark.read.parquet(target).count() == 5
+    assert not [n for n in os.listdir(target.replace("file:", "")) if n.startswith("_") and "tmp" in n]
