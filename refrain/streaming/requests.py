@@ -8,6 +8,8 @@ query resume without losing or repeating a record.  The model is loaded once per
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +114,15 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = ensure_model(spark, tables_dir)
     fp = fingerprint(spark, [table_path(tables_dir, REQUESTS), f"{root}/{MODEL_NAME}"])
     base = workspace(spark, "streams", "requests", fp)
-    return score_request_folder(spark, tables_dir, f"{REQUESTS}.parquet", f"{root}/{MODEL_NAME}",
-                                f"{base}/output", f"{base}/checkpoint")
+    for attempt in range(3):
+        try:
+            return score_request_folder(spark, tables_dir, f"{REQUESTS}.parquet", f"{root}/{MODEL_NAME}",
+                                        f"{base}/output", f"{base}/checkpoint")
+        except Exception:
+            # Another run of the same query holds the checkpoint; resume after it finishes.
+            if attempt == 2:
+                raise
+            time.sleep(5 * (attempt + 1))
 
 
 def daily_genre_counts(scored: DataFrame) -> DataFrame:

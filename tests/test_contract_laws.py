@@ -238,9 +238,16 @@ def test_scoring_laws(spark, d, raw):
 
 
 def test_stream_laws(spark, d):
+    from refrain.plans.training import MODEL_NAME, ensure_model
+    from refrain.sources.models import load_pipeline
+
     out = requests.score_requests_stream(spark, d).collect()
     parsed = requests.parse_score_requests(spark, d).collect()
     assert len(out) == len(parsed)
+    model = load_pipeline(f"{ensure_model(spark, d)}/{MODEL_NAME}")
+    batch = requests.score_requests(model, requests.parse_requests(spark.read.parquet(os.path.join(d, "score_requests.parquet"))))
+    key = lambda r: (r["request_id"], r["status"], r["predicted_genre"], tuple(sorted((r["probabilities"] or {}).items())))
+    assert Counter(map(key, out)) == Counter(map(key, batch.collect()))
     assert all(r["predicted_genre"] is None for r in out if r["status"] == "invalid_body")
     counts = requests.predicted_genre_counts(spark, d).collect()
     assert sum(r["n"] for r in counts) == len(parsed)
