@@ -83,19 +83,21 @@ def clean_text(text: str | Column) -> Column:
     return F.regexp_replace(F.lower(col_of(text)), _NOT_LETTER_OR_WHITESPACE, "")
 
 
-def tokenize(clean: str | Column) -> Column:
+def tokenize(clean: str | Column, drop_empty: bool = False) -> Column:
     """Lower-case and split at each single ASCII whitespace character.
 
     Leading or repeated separators give empty tokens; empty tokens at the end are dropped, so
-    ``""`` gives ``[""]`` and ``" "`` gives ``[]``.  Null stays null.
+    ``""`` gives ``[""]`` and ``" "`` gives ``[]``.  Null stays null.  ``drop_empty`` removes
+    every empty token instead.
     """
     c = F.lower(col_of(clean))
     trimmed = F.regexp_replace(c, _WHITESPACE_CLASS + "+\\z", "")
-    return (
+    tokens = (
         F.when(c.isNull(), F.lit(None))
         .when((trimmed == "") & (c != ""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, _WHITESPACE_CLASS, -1))
     )
+    return F.filter(tokens, lambda w: w != "") if drop_empty else tokens
 
 
 def remove_stop_words(tokens: str | Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS) -> Column:
@@ -104,9 +106,10 @@ def remove_stop_words(tokens: str | Column, stop_words: tuple[str, ...] | list[s
     return F.filter(col_of(tokens), lambda w: ~F.lower(w).isin(lowered))
 
 
-def text_to_words(text: str | Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS) -> Column:
+def text_to_words(text: str | Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS,
+                  drop_empty: bool = False) -> Column:
     """Clean, tokenize and remove stop words in one expression; null text gives null."""
-    return remove_stop_words(tokenize(clean_text(text)), stop_words)
+    return remove_stop_words(tokenize(clean_text(text), drop_empty), stop_words)
 
 
 def split_lines(text: str | Column) -> Column:

@@ -83,3 +83,9 @@ def test_stop_words_match_spark_ml_remover(spark):
 def test_split_lines(spark, text, lines):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(split_lines("t").alias("l")).first()["l"] == lines
+
+
+def test_drop_empty_tokens(spark):
+    df = spark.createDataFrame([(" a  b \n",), ("",), (None,)], "t string")
+    got = [r["w"] for r in df.select(text_to_words("t", drop_empty=True).alias("w")).collect()]
+    assert got == [["b"], [], None]
