@@ -36,12 +36,12 @@ def filter_known_labels(df: DataFrame, label: str = "genre_text", domain: Sequen
     return df.filter(in_domain(label, domain))
 
 
-def assign_row_ids(df: DataFrame, out: str = "row_id") -> DataFrame:
-    """Give every row a distinct 64-bit id (not consecutive).
+def assign_row_ids(df: DataFrame, out: str = "row_id", key: str | None = None) -> DataFrame:
+    """Give every row a distinct 64-bit id (not consecutive), or use the caller's unique ``key``.
 
-    The ids depend on the input partitioning, so persist the result before using it twice.
+    Generated ids depend on the input partitioning, so persist the result before using it twice.
     """
-    return df.withColumn(out, F.monotonically_increasing_id())
+    return df.withColumn(out, F.col(key).cast("bigint") if key else F.monotonically_increasing_id())
 
 
 def rejection_reason(text: str | Column, raw_label: str | Column, domain: Sequence[str] = GENRES) -> Column:
