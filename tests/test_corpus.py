@@ -133,3 +133,25 @@ def test_empty_training_side_fails(spark, scratch):
     with pytest.raises(plans.EmptyTrainingSet):
         plans.corpus_split_stats(spark, d)
     assert sorted(r["reason"] for r in plans.dropped_rows_report(spark, d).collect()) == ["no_word_character", "unknown_genre"]
+
+
+def test_row_ids_from_key_or_generated(spark):
+    from refrain.operators.corpus import assign_row_ids
+
+    df = spark.createDataFrame([(7, "a"), (7, "a"), (9, "b")], "song_id bigint, t string").repartition(3)
+    generated = [r["row_id"] for r in assign_row_ids(df).collect()]
+    assert len(set(generated)) == 3
+    keyed = sorted(r["row_id"] for r in assign_row_ids(df, key="song_id").collect())
+    assert keyed == [7, 7, 9]
+
+
+def test_verses_do_not_depend_on_partitioning(spark):
+    from refrain.operators.verses import document_verses, line_verses
+
+    # made-up lyrics with blank lines, repeats and stop words
+    texts = ["The night\\n\\nis young\\nand so are we", "running running\\r\\nfast", "", "of the and", "x y z\\n" * 9]
+    df = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], "row_id bigint, lyrics string, label double")
+    for build in (document_verses, line_verses):
+        one = sorted(map(tuple, build(df.coalesce(1)).collect()))
+        many = sorted(map(tuple, build(df.repartition(4)).collect()))
+        assert one == many
