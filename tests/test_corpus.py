@@ -149,9 +149,9 @@ def test_verses_do_not_depend_on_partitioning(spark):
     from refrain.operators.verses import document_verses, line_verses
 
     # made-up lyrics with blank lines, repeats and stop words
-    texts = ["The night\\n\\nis young\\nand so are we", "running running\\r\\nfast", "", "of the and", "x y z\\n" * 9]
+    texts = ["The night\n\nis young\nand so are we", "running running\r\nfast", "", "of the and", "x y z\n" * 9]
     df = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], "row_id bigint, lyrics string, label double")
     for build in (document_verses, line_verses):
         one = sorted(map(tuple, build(df.coalesce(1)).collect()))
         many = sorted(map(tuple, build(df.repartition(4)).collect()))
-        assert one == many
+        assert one == many and len(one) >= 3
