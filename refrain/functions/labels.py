@@ -18,6 +18,7 @@ def _c(c: str | Column) -> Column:
 
 
 def labels_array(labels: Sequence[str]) -> Column:
+    """The label list as a literal array column."""
     return F.array(*[F.lit(x) for x in labels]).cast("array<string>")
 
 

@@ -46,6 +46,7 @@ ENGLISH_STOP_WORDS: tuple[str, ...] = (
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -125,6 +126,7 @@ def sql_list(values) -> str:
 
 
 def sql_in(values) -> str:
+    """A SQL ``IN`` list of strings, for reference SQL outside a Spark session."""
     return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
 
 

@@ -88,6 +88,7 @@ def random_split_column(key: str | Column, weights: Sequence[float] = (0.8, 0.2)
 
 def split_by_key(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
                  out: str = "side") -> DataFrame:
+    """Add ``side`` (train or test) drawn from a seeded hash of ``key``."""
     return df.withColumn(out, random_split_column(key, weights, seed))
 
 

@@ -39,4 +39,5 @@ def embed(model: Word2VecModel, verses: DataFrame, out: str = "features") -> Dat
 
 
 def embedding_array(features: str = "features"):
+    """An ML vector column as ``array<double>``, keeping its name."""
     return vector_to_array(F.col(features)).alias(features)

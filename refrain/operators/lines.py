@@ -64,6 +64,7 @@ def verse_number(row_number: str = "row_number", sentences_in_verse: int = 4):
 
 def assign_verse_numbers(df: DataFrame, row_number: str = "row_number", sentences_in_verse: int = 4,
                          out: str = "verse_id") -> DataFrame:
+    """Add the verse number of each numbered sentence; ``sentences_in_verse`` must be positive."""
     return df.withColumn(out, verse_number(row_number, sentences_in_verse))
 
 

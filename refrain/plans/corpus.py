@@ -43,6 +43,7 @@ class EmptyTrainingSet(RuntimeError):
 
 def corpus_location(spark: SparkSession, tables_dir: str, domain: Sequence[str] = GENRES,
                     weights: Sequence[float] = TRAIN_TEST, seed: int = SEED) -> str:
+    """Workspace folder of the persisted corpus for this input and these parameters."""
     fp = fingerprint(spark, [table_path(tables_dir, LYRICS)], domain=list(domain), weights=list(weights), seed=seed)
     return workspace(spark, "corpus", fp)
 
@@ -123,6 +124,7 @@ def prepare_training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_labels(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Genre names of the prepared corpus in label-index order."""
     return label_list(spark, prepared_corpus_table(spark, tables_dir))
 
 
@@ -165,18 +167,22 @@ def assign_song_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_genre_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every song row with its lyrics and its trimmed, lower-cased genre."""
     return normalize_genre_labels(read_table(spark, tables_dir, LYRICS))
 
 
 def drop_incomplete_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song rows whose lyrics and normalized genre are both present."""
     return drop_incomplete(normalize_genre_labels(read_table(spark, tables_dir, LYRICS)))
 
 
 def filter_songs_with_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song rows whose lyrics hold an ASCII letter, digit or underscore."""
     return filter_has_word(read_table(spark, tables_dir, LYRICS).select("song_id", "lyrics"))
 
 
 def filter_known_genres(spark: SparkSession, tables_dir: str, domain: Sequence[str] = GENRES) -> DataFrame:
+    """Song rows whose normalized genre is a domain name."""
     labelled = read_table(spark, tables_dir, LYRICS).select("song_id", normalize_label("genre").alias("genre_text"))
     return filter_known_labels(labelled, "genre_text", domain)
 
@@ -188,6 +194,7 @@ def split_by_text_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_cv_folds(spark: SparkSession, tables_dir: str, num_folds: int = 3) -> DataFrame:
+    """A cross-validation fold for every training row of the prepared corpus."""
     train = prepared(spark, tables_dir).filter(F.col("split") == "train").select("row_id")
     return assign_folds(train, "row_id", num_folds, SEED)
 

@@ -32,6 +32,7 @@ def _fp(spark: SparkSession, tables_dir: str, **params) -> str:
 
 
 def flagged_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track features and labels with the usability check, without writing anything."""
     tracks = read_table(spark, tables_dir, TRACKS).select("track_id", "features", "label")
     return flag_feature_rows(tracks)
 
@@ -137,10 +138,12 @@ def cluster_tracks(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFram
 
 
 def assign_tracks_to_centres(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Nearest centre of the saved clustering, and the distance to it, for each usable track."""
     return clustered_tracks(spark, tables_dir, k).select("track_id", "cluster", "distance")
 
 
 def cluster_label_profile(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Size and label statistics of each cluster of the saved clustering."""
     return cluster_profile(clustered_tracks(spark, tables_dir, k))
 
 

@@ -15,6 +15,7 @@ from refrain.sources.tables import read_table, spread
 
 
 def clean_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every song row with its cleaned lyrics."""
     songs = spread(read_table(spark, tables_dir, LYRICS).select("song_id", "lyrics"))
     return songs.select("song_id", clean_text("lyrics").alias("clean"))
 
@@ -25,14 +26,17 @@ def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every song row whose cleaned lyrics are present."""
     return _tokens(spark, tables_dir)
 
 
 def remove_stop_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token lists without stop words, one row per tokenized song row."""
     return _tokens(spark, tables_dir).select("song_id", remove_stop_words("tokens").alias("words"))
 
 
 def explode_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word occurrence of every song row, with its position."""
     return explode_words(remove_stop_words_job(spark, tables_dir), "words", ("song_id",))
 
 
@@ -52,10 +56,12 @@ def genre_verses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_token_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rows with empty tokens or with no word left."""
     return empty_token_report(prepared(spark, tables_dir), "lyrics", ("row_id", "song_id"))
 
 
 def genre_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens per genre of the prepared corpus."""
     return stats.genre_token_counts(prepared(spark, tables_dir))
 
 
@@ -65,22 +71,27 @@ def verse_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verse_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verse count and length figures per genre."""
     return stats.verse_length_stats(verse_lengths(spark, tables_dir), length="n_words")
 
 
 def approx_verse_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of verse length per genre."""
     return stats.approx_verse_length_quantiles(verse_lengths(spark, tables_dir), length="n_words")
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct stems and exact stem occurrences per genre."""
     return stats.approx_vocabulary_size(genre_verses(spark, tables_dir))
 
 
 def top_words_per_genre(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent stems of each genre."""
     return stats.top_words(genre_verses(spark, tables_dir), k)
 
 
 def split_lyrics_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered lines of every prepared row."""
     return split_into_lines(prepared(spark, tables_dir), "lyrics", ("row_id",))
 
 

@@ -212,6 +212,7 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
 
 
 def model_root(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = TrainingConfig()) -> str:
+    """Workspace folder of the genre model for this corpus and configuration."""
     params = {k: v for k, v in asdict(cfg).items()}
     fp = fingerprint(spark, [table_path(tables_dir, LYRICS)], **params)
     return workspace(spark, "models", f"genre-{cfg.unit}", fp)
@@ -239,6 +240,7 @@ def train_line_verse_classifier(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def tune_genre_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean held-out accuracy of every grid point, with the best one marked."""
     root = ensure_model(spark, tables_dir)
     return spark.read.parquet(f"{root}/tuning")
 
@@ -273,10 +275,12 @@ def _scored_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_genre_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test verses, correct verses, accuracy and majority share of the saved model."""
     return accuracy_summary(_scored_test(spark, tables_dir))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test verses per (true genre, predicted genre) pair of the saved model."""
     labels = corpus_labels(spark, tables_dir)
     return confusion_counts(_scored_test(spark, tables_dir), labels)
 
@@ -312,6 +316,7 @@ def learn_word_vectors(spark: SparkSession, tables_dir: str, vector_size: int =
 
 
 def embed_verses(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
+    """Average word vector of every verse of the prepared corpus."""
     model = ensure_word2vec(spark, tables_dir, vector_size)
     verses = training_examples(prepared(spark, tables_dir), TrainingConfig())
     return embed(model, verses).select("row_id", "verse_id", embedding_array("features"))

@@ -13,6 +13,7 @@ def save_model(model, path: str) -> None:
 
 
 def load_pipeline(path: str) -> PipelineModel:
+    """Reload a saved pipeline model."""
     return PipelineModel.load(path)
 
 

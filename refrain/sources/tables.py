@@ -24,6 +24,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a named table of a table folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -61,6 +62,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 

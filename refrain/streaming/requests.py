@@ -132,6 +132,7 @@ def daily_genre_counts(scored: DataFrame) -> DataFrame:
 
 
 def predicted_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed predictions per client, UTC day and predicted genre."""
     return daily_genre_counts(score_requests_stream(spark, tables_dir))
 
 
