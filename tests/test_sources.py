@@ -90,3 +90,12 @@ def test_publish_keeps_the_winner_of_a_race(spark):
     assert publish(spark, build, target) == target
     assert spark.read.parquet(target).count() == 5
     assert not [n for n in os.listdir(target.replace("file:", "")) if n.startswith("_") and "tmp" in n]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch):
+    from refrain.__main__ import JOBS, main
+
+    assert "train" in JOBS and "score-stream" in JOBS
+    out = os.path.join(scratch, "labels")
+    assert main(["labels", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 8
