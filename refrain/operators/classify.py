@@ -63,14 +63,14 @@ def accuracy_summary(scored: DataFrame, label: str = "label", prediction: str =
         F.count(F.when(F.col(prediction) == F.col(label), 1)).alias("c"),
     )
     totals = per_label.agg(
-        F.sum("n").cast("bigint").alias("n_verses"),
-        F.sum("c").cast("bigint").alias("n_correct"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_verses"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_correct"),
         F.max("n").alias("_max"),
     )
     return totals.select(
         "n_verses", "n_correct",
-        (F.col("n_correct") / F.col("n_verses")).alias("accuracy"),
-        (F.col("_max") / F.col("n_verses")).alias("majority_share"),
+        F.when(F.col("n_verses") > 0, F.col("n_correct") / F.col("n_verses")).alias("accuracy"),
+        F.when(F.col("n_verses") > 0, F.col("_max") / F.col("n_verses")).alias("majority_share"),
     )
 
 

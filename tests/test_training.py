@@ -95,3 +95,14 @@ def test_fold_accuracies_average_to_the_grid_means(spark, trained):
     for g, mean in grid.items():
         accs = [r["accuracy"] for r in folds if r["grid_index"] == g]
         assert sum(accs) / len(accs) == pytest.approx(mean)
+
+
+def test_accuracy_of_no_verses(spark):
+    from refrain.operators.classify import accuracy_summary
+
+    empty = spark.createDataFrame([], "label double, prediction double")
+    r = accuracy_summary(empty).first()
+    assert (r["n_verses"], r["n_correct"], r["accuracy"], r["majority_share"]) == (0, 0, None, None)
+    some = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0)], "label double, prediction double")
+    r = accuracy_summary(some).first()
+    assert (r["n_verses"], r["n_correct"]) == (3, 2) and r["majority_share"] == 2 / 3
