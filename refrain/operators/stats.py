@@ -27,16 +27,18 @@ def genre_token_counts(prepared: DataFrame, text: str = "lyrics", genre: str = "
 def verse_length_stats(verses: DataFrame, genre: str = "genre", verse: str = "verse", length: str | None = None) -> DataFrame:
     """Verses, shortest, longest and mean length, and verses over one training piece, per genre.
 
-    ``length`` names a precomputed length column; otherwise the length of ``verse`` is used.
+    ``length`` names a precomputed length column (null for a row without a verse); otherwise
+    the length of ``verse`` is used.
     """
     n = F.col(length) if length else F.size(verse)
-    return verses.groupBy(genre).agg(
-        F.count(F.lit(1)).alias("n_verses"),
+    stats = verses.groupBy(genre).agg(
+        F.count(n).alias("n_verses"),
         F.min(n).cast("int").alias("min_words"),
         F.max(n).cast("int").alias("max_words"),
         F.avg(n).alias("avg_words"),
         F.count(F.when(n > WORD2VEC_PIECE, 1)).alias("n_over_1000"),
     )
+    return stats.filter(F.col("n_verses") > 0)
 
 
 def approx_verse_length_quantiles(verses: DataFrame, genre: str = "genre", verse: str = "verse",
@@ -44,7 +46,7 @@ def approx_verse_length_quantiles(verses: DataFrame, genre: str = "genre", verse
     """Median and 90th percentile of verse length per genre from mergeable quantile summaries."""
     n = F.col(length) if length else F.size(verse)
     q = F.percentile_approx(n, [0.5, 0.9], accuracy)
-    return verses.groupBy(genre).agg(q.alias("_q")).select(
+    return verses.groupBy(genre).agg(q.alias("_q"), F.count(n).alias("_n")).filter(F.col("_n") > 0).select(
         genre, F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
     )
 

@@ -68,21 +68,28 @@ def feed_verses(lines: DataFrame, group: str = "sheet_id", order: str = "line_no
     numbered = number_lines(kept, group, order, "row_number")
     words = numbered.select(
         group, "row_number", normalize_label(label).alias(label), text_to_words(line).alias("_words")
-    ).filter(F.size("_words") > 0)
+    )
     vid = (F.floor((F.col("row_number") - 1) / sentences_in_verse) + 1).cast("int")
+    has_words = F.size("_words") > 0
     grouped = words.withColumn("verse_id", vid).groupBy(group, "verse_id").agg(
-        F.min_by(label, "row_number").alias(label),
+        F.min_by(F.when(has_words, F.col(label)), F.when(has_words, F.col("row_number"))).alias(label),
         F.array_sort(F.collect_list(F.struct(F.col("row_number").alias("r"), F.col("_words").alias("w")))).alias("_lines"),
     )
-    return grouped.select(group, "verse_id", label, stem_words(F.flatten(F.col("_lines").getField("w"))).alias(out))
+    # Wordless lines travel as empty lists and are dropped here, after the text expression has
+    # been evaluated once per line.
+    verses = grouped.select(group, "verse_id", label, F.flatten(F.col("_lines").getField("w")).alias("_words"))
+    verses = verses.filter(F.size("_words") > 0)
+    return verses.select(group, "verse_id", label, stem_words("_words").alias(out))
 
 
 def document_verse_lengths(df: DataFrame, text: str = "lyrics", carry: Sequence[str] = ("genre",),
                            out: str = "n_words") -> DataFrame:
-    """Length of each document verse, without stemming.
+    """Length of each document verse, without stemming; null for a row that has no verse.
 
     Stemming maps every word to one stem, so a verse has as many words as its unstemmed word
-    list; length statistics therefore skip the Python stemming step entirely.
+    list; length statistics therefore skip the Python stemming step entirely.  Rows without a
+    verse are kept with a null length (aggregates skip nulls) instead of being filtered, so the
+    text expression is evaluated once per row rather than again in a filter.
     """
     n = F.size(text_to_words(text))
-    return df.select(*carry, n.alias(out)).filter(F.col(out) > 0)
+    return df.select(*carry, F.when(n > 0, n).alias(out))
