@@ -107,10 +107,32 @@ def remove_stop_words(tokens: str | Column, stop_words: tuple[str, ...] | list[s
     return F.filter(col_of(tokens), lambda w: ~F.lower(w).isin(lowered))
 
 
+# Stands in for a text made only of whitespace while tokenizing cleaned text; cleaning deletes
+# control characters, so it never occurs in a cleaned text itself.
+_ALL_WHITESPACE = "\u0001"
+
+
+def _clean_tokens(cleaned: Column) -> Column:
+    """:func:`tokenize` for text that :func:`clean_text` produced, referencing it only once.
+
+    Cleaned text is already lower case and free of control characters, so a text made only of
+    whitespace is first replaced by a marker, which is removed after splitting; each row's
+    text then passes through two regular expressions and one split, with no repeated
+    sub-expression.
+    """
+    marked = F.regexp_replace(cleaned, "^" + _WHITESPACE_CLASS + "+\\z", _ALL_WHITESPACE)
+    trimmed = F.regexp_replace(marked, _WHITESPACE_CLASS + "+\\z", "")
+    return F.array_remove(F.split(trimmed, _WHITESPACE_CLASS, -1), _ALL_WHITESPACE)
+
+
 def text_to_words(text: str | Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS,
                   drop_empty: bool = False) -> Column:
     """Clean, tokenize and remove stop words in one expression; null text gives null."""
-    return remove_stop_words(tokenize(clean_text(text), drop_empty), stop_words)
+    tokens = _clean_tokens(clean_text(text))
+    if drop_empty:
+        tokens = F.filter(tokens, lambda w: w != "")
+    lowered = sorted({w.lower() for w in stop_words})
+    return F.filter(tokens, lambda w: ~w.isin(lowered))
 
 
 def split_lines(text: str | Column) -> Column:

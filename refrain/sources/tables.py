@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the persisted layout; folders written by another layout are never reused.
-LAYOUT_VERSION = "5"
+LAYOUT_VERSION = "6"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:

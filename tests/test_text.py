@@ -89,3 +89,14 @@ def test_drop_empty_tokens(spark):
     df = spark.createDataFrame([(" a  b \n",), ("",), (None,)], "t string")
     got = [r["w"] for r in df.select(text_to_words("t", drop_empty=True).alias("w")).collect()]
     assert got == [["b"], [], None]
+
+
+def test_combined_words_equal_the_separate_steps(spark):
+    # made-up texts: whitespace-only, control characters, empty, mixed case and stop words
+    texts = _random_texts(600, 23) + [" ", "\t\n", "", "\x01 a", "a\x01", "THE End ", None, "\x0b\x0c"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    combined = df.select("i", text_to_words("t").alias("w"))
+    separate = df.select("i", remove_stop_words(tokenize(clean_text("t"))).alias("s"))
+    rows = combined.join(separate, "i").collect()
+    assert len(rows) == len(texts)
+    assert all(r["w"] == r["s"] for r in rows)
