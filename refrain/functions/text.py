@@ -112,7 +112,7 @@ def remove_stop_words(tokens: str | Column, stop_words: tuple[str, ...] | list[s
 _ALL_WHITESPACE = "\u0001"
 
 
-def _clean_tokens(cleaned: Column) -> Column:
+def tokenize_cleaned(cleaned: str | Column) -> Column:
     """:func:`tokenize` for text that :func:`clean_text` produced, referencing it only once.
 
     Cleaned text is already lower case and free of control characters, so a text made only of
@@ -120,7 +120,7 @@ def _clean_tokens(cleaned: Column) -> Column:
     text then passes through two regular expressions and one split, with no repeated
     sub-expression.
     """
-    marked = F.regexp_replace(cleaned, "^" + _WHITESPACE_CLASS + "+\\z", _ALL_WHITESPACE)
+    marked = F.regexp_replace(col_of(cleaned), "^" + _WHITESPACE_CLASS + "+\\z", _ALL_WHITESPACE)
     trimmed = F.regexp_replace(marked, _WHITESPACE_CLASS + "+\\z", "")
     return F.array_remove(F.split(trimmed, _WHITESPACE_CLASS, -1), _ALL_WHITESPACE)
 
@@ -128,7 +128,7 @@ def _clean_tokens(cleaned: Column) -> Column:
 def text_to_words(text: str | Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS,
                   drop_empty: bool = False) -> Column:
     """Clean, tokenize and remove stop words in one expression; null text gives null."""
-    tokens = _clean_tokens(clean_text(text))
+    tokens = tokenize_cleaned(clean_text(text))
     if drop_empty:
         tokens = F.filter(tokens, lambda w: w != "")
     lowered = sorted({w.lower() for w in stop_words})

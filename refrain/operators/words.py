@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.stemming import stem_word
-from refrain.functions.text import clean_text, remove_stop_words, tokenize
+from refrain.functions.text import clean_text, remove_stop_words, tokenize_cleaned
 
 
 def explode_words(df: DataFrame, words: str = "words", keys: Sequence[str] = ("song_id",),
@@ -30,7 +30,7 @@ def stem_word_counts(words: DataFrame, word: str = "word") -> DataFrame:
 
 def empty_token_report(df: DataFrame, text: str = "lyrics", keys: Sequence[str] = ("row_id", "song_id")) -> DataFrame:
     """Rows whose words include an empty token or whose word list ends up empty."""
-    tokens = tokenize(clean_text(text))
+    tokens = tokenize_cleaned(clean_text(text))
     scored = df.select(*keys, tokens.alias("_tokens")).select(
         *keys, "_tokens", remove_stop_words("_tokens").alias("_words")
     )

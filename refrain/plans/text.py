@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.functions.text import CLEAN_SQL, KEPT_ROWS_SQL, TOKENS_SQL, WORDS_SQL, clean_text, remove_stop_words, tokenize
+from refrain.functions.text import CLEAN_SQL, KEPT_ROWS_SQL, TOKENS_SQL, WORDS_SQL, clean_text, remove_stop_words, tokenize_cleaned
 from refrain.operators import stats
 from refrain.operators.lines import split_into_lines
 from refrain.operators.verses import document_verse_lengths, document_verses
@@ -22,7 +22,7 @@ def clean_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = clean_lyrics(spark, tables_dir).filter(F.col("clean").isNotNull())
-    return cleaned.select("song_id", tokenize("clean").alias("tokens"))
+    return cleaned.select("song_id", tokenize_cleaned("clean").alias("tokens"))
 
 
 def tokenize_lyrics(spark: SparkSession, tables_dir: str) -> DataFrame:

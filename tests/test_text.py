@@ -100,3 +100,12 @@ def test_combined_words_equal_the_separate_steps(spark):
     rows = combined.join(separate, "i").collect()
     assert len(rows) == len(texts)
     assert all(r["w"] == r["s"] for r in rows)
+
+
+def test_tokenize_cleaned_equals_tokenize_on_cleaned_text(spark):
+    from refrain.functions.text import tokenize_cleaned
+
+    texts = _random_texts(600, 31) + [" ", "", "\t", None, "x\r\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", clean_text("t").alias("c"))
+    rows = df.select("i", tokenize("c").alias("a"), tokenize_cleaned("c").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
