@@ -48,8 +48,8 @@ class TrainingConfig:
     num_folds: int = 3
     sentences_in_verse: int = 4
     seed: int = 42
-    word2vec_partitions: int | None = 1
-    words_per_partition: int = 250_000
+    word2vec_partitions: int | None = None
+    words_per_partition: int = 20_000_000
     min_count: int = 1
     max_vocabulary: int = 2_000_000
     rows_per_partition: int = 100_000
@@ -68,18 +68,18 @@ def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
 
 
 def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
-    """Word2Vec partitions for a training set: the configured number (one by default), or with
-    ``word2vec_partitions=None`` one per ``words_per_partition`` training words, at most the
-    cluster's default parallelism.
+    """Word2Vec partitions for a training set: the configured number, or else one per
+    ``words_per_partition`` training words (20 million by default).
 
-    One partition is the default because Spark ML's Word2Vec gives different vectors on every
-    run once it trains on several partitions; reproducible vectors cost a single-task fit.
+    A training set up to that size trains in one task, which keeps the vectors identical from
+    run to run: Spark ML's Word2Vec gives different vectors on every run once it trains on
+    several partitions.  A larger one is split so that no task holds more than that many
+    words, trading run-to-run equality for bounded work per task.
     """
     if cfg.word2vec_partitions:
         return cfg.word2vec_partitions
     words = train.agg(F.sum(F.size("verse"))).collect()[0][0] or 0
-    wanted = -(-int(words) // cfg.words_per_partition)
-    return max(1, min(wanted, train.sparkSession.sparkContext.defaultParallelism))
+    return max(1, -(-int(words) // cfg.words_per_partition))
 
 
 def compact(df: DataFrame, n_rows: int, rows_per_partition: int) -> DataFrame:

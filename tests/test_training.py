@@ -106,3 +106,14 @@ def test_accuracy_of_no_verses(spark):
     some = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0)], "label double, prediction double")
     r = accuracy_summary(some).first()
     assert (r["n_verses"], r["n_correct"]) == (3, 2) and r["majority_share"] == 2 / 3
+
+
+def test_word2vec_partitions_bound_words_per_task(spark):
+    from refrain.plans.training import word2vec_partitions
+
+    corpus, _ = _corpus(spark, 30)
+    ex = training_examples(corpus, TrainingConfig())
+    words = sum(len(r["verse"]) for r in ex.collect())
+    assert word2vec_partitions(ex, TrainingConfig()) == 1
+    assert word2vec_partitions(ex, TrainingConfig(words_per_partition=50)) == -(-words // 50)
+    assert word2vec_partitions(ex, TrainingConfig(word2vec_partitions=3)) == 3
