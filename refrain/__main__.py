@@ -38,6 +38,7 @@ JOBS = {
     "score-lines": scoring.score_lyric_lines,
     "score-stream": requests.score_requests_stream,
     "stream-counts": requests.predicted_genre_counts,
+    "drift": requests.predicted_genre_drift,
     "features": numeric.read_feature_table,
     "regression": numeric.train_regression_model,
     "clusters": numeric.cluster_tracks,

@@ -144,3 +144,27 @@ PARSE_SCORE_REQUESTS_SQL = (
     "SELECT request_id, received_at, client, CASE WHEN is_object THEN 'ok' ELSE 'invalid_body' END AS status, "
     "CASE WHEN NOT is_object THEN NULL WHEN json_exists(body, '$.lyrics') THEN json_extract_string(body, '$.lyrics') "
     "ELSE '' END AS lyrics FROM v")
+
+
+def predicted_genre_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each predicted genre per UTC day of streamed requests, beside its share among
+    the training rows, to watch scoring drift away from what the model was trained on.
+
+    Requests without a prediction are left out of the shares.  The training shares come from
+    the prepared corpus report (one row per genre, bounded by the label domain).
+    """
+    from refrain.plans.corpus import prepared
+
+    scored = score_requests_stream(spark, tables_dir).filter(F.col("predicted_genre").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    per_day = scored.groupBy(day.alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_day.groupBy("day").agg(F.sum("n").alias("_day_total"))
+    train = prepared(spark, tables_dir).filter(F.col("split") == "train")
+    train_counts = {r["genre"]: r["n"] for r in train.groupBy("genre").agg(F.count(F.lit(1)).alias("n")).collect()}
+    all_train = sum(train_counts.values())
+    train_share = F.create_map(*[x for g, n in train_counts.items() for x in (F.lit(g), F.lit(n / all_train))])
+    return per_day.join(totals, "day").select(
+        "day", "predicted_genre", "n",
+        (F.col("n") / F.col("_day_total")).alias("day_share"),
+        F.coalesce(F.try_element_at(train_share, F.col("predicted_genre")), F.lit(0.0)).alias("train_share"),
+    )

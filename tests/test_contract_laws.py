@@ -358,3 +358,18 @@ def test_line_verse_training_and_scoring(spark, d):
         assert r["predicted_genre"] == max(p, key=lambda k: p[k])
         key = tuple(verses[(r["sheet_id"], r["verse_id"])])
         assert by_verse.setdefault(key, p) == p
+
+
+def test_prediction_drift_shares(spark, d, prep):
+    rows = requests.predicted_genre_drift(spark, d).collect()
+    by_day = defaultdict(float)
+    for r in rows:
+        by_day[r["day"]] += r["day_share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in by_day.values())
+    train = Counter(r["genre"] for r in prep if r["split"] == "train")
+    total = sum(train.values())
+    for r in rows:
+        assert r["train_share"] == pytest.approx(train.get(r["predicted_genre"], 0) / total)
+    counted = sum(r["n"] for r in rows)
+    scored = sum(1 for r in requests.score_requests_stream(spark, d).collect() if r["predicted_genre"] is not None)
+    assert counted == scored
