@@ -139,30 +139,33 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, in
     return b"".join(kept), n, removed
 
 
-def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                    carry: list[str] | None = None) -> DataFrame:
     """Every text without the words that `repeated_spans` finds; the rest keeps its white space.
 
     Words are runs of characters other than ASCII white space.  A null text has no words and stays
     null; texts shorter than ``window`` words stay as they are.  Rows that share an id count as one
     place, so their copies are not removed from each other.
 
-    Returns ``id_col, text, n_words, n_removed, kept_sha256`` (of the kept words joined by blanks).
+    Returns ``id_col``, the columns named by ``carry`` unchanged, and ``text, n_words, n_removed,
+    kept_sha256`` (of the kept words joined by blanks).
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    first = [id_col, *(carry or [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
+            for text, spans in zip(*batch.columns[-2:]):
                 text = text.as_py()
                 kept, n, removed = cut_words((text or "").encode(), [(s["first"], s["after"]) for s in spans.as_py() or []])
                 digest = hashlib.sha256(b" ".join(kept.split())).hexdigest()
                 rows.append((None if text is None else kept.decode(), n, removed, digest))
             text, n, removed, digest = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(digest, pa.string())], [id_col, "text", "n_words", "n_removed", "kept_sha256"])
+                [*batch.columns[:-2], pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(digest, pa.string())], [*first, "text", "n_words", "n_removed", "kept_sha256"])
 
     spans = repeated_spans(docs, window, id_col, text_col)
-    return docs.select(id_col, text_col).join(spans, id_col, "left").mapInArrow(
-        cut, f"{id_col} {id_type}, text string, n_words long, n_removed long, kept_sha256 string")
+    types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in first)
+    return docs.select(*first, F.col(text_col).alias("text")).join(spans, id_col, "left").select(
+        *first, "text", "spans").mapInArrow(cut, f"{types}, text string, n_words long, n_removed long, kept_sha256 string")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.llm.exact import exact_groups
 from refrain.llm.fingerprints import near_copies
+from refrain.llm.language import identify_languages
 from refrain.llm.packing import pack_documents
 from refrain.llm.passages import without_repeats
 from refrain.llm.token_files import round_trip
@@ -40,3 +41,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose 3-word SimHash fingerprints differ in at most 2 bits."""
     return near_copies(read_table(spark, tables_dir, "documents"), shingle=3, radius=2)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document."""
+    return identify_languages(read_table(spark, tables_dir, "documents"))
