@@ -111,7 +111,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = 5_000, id_col: str = "doc_
     for k, (left, right) in enumerate(sides.values()):
         pair = sample.where(F.col("lang").isin(left + right)).select(
             F.col("lang").isin(left).cast("double").alias("label"), "features")
-        model = LinearSVC(maxIter=15, regParam=0.01).fit(pair)
+        model = LinearSVC(maxIter=8, regParam=0.01).fit(pair)
         weights[k], bias[k] = model.coefficients.toArray(), model.intercept
     sample.unpersist()
     return LanguageModel(groups, list(sides), weights, bias)

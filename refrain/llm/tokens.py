@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 
@@ -29,19 +30,15 @@ def split_words(text: str) -> list[str]:
 
 
 class WordCache:
-    """Encodes texts with a `tokenizers` file and remembers the ids of the words it has seen.
+    """Encodes texts word by word and remembers the ids of the words it has seen.
 
-    Strings of special tokens in a text are ordinary text.  The memory is bounded: it is emptied
-    when it holds ``max_words`` words.
+    ``encode_words`` gives the ids of a list of words, ``split`` cuts a text where encodings are
+    independent.  The memory is bounded: it is emptied when it holds ``max_words`` words.
     """
 
-    def __init__(self, tokenizer: str, max_words: int = 500_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]],
+                 split: Callable[[str], list[str]] = split_words, max_words: int = 500_000):
+        self.encode_words, self.split, self.max_words = encode_words, split, max_words
         self._clear()
 
     def _clear(self) -> None:
@@ -50,18 +47,18 @@ class WordCache:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self.encode_words(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self.ends[-1]
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
         self.ends = np.concatenate([self.ends, ends])
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, each text closed by ``end_id``, and where each text's ids end."""
+    def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each text closed by ``end_id`` if given, and where each text's ids end."""
         words: list[str] = []
         last = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            words += split_words(text)
+            words += self.split(text)
             last[i] = len(words)
         if len(self.known) > self.max_words:
             self._clear()
@@ -72,6 +69,8 @@ class WordCache:
         after = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(start - after[:-1], size) + np.arange(after[-1])]
         ends = after[last]
+        if end_id is None:
+            return ids, ends
         return np.insert(ids, ends, end_id).astype(np.uint32), ends + np.arange(1, len(texts) + 1)
 
 
@@ -79,10 +78,18 @@ _CACHES: dict[int, WordCache] = {}
 
 
 def word_cache(tokenizer: str) -> WordCache:
-    """The worker's cache for a tokenizer, kept between tasks."""
+    """The worker's cache for a `tokenizers` file, kept between tasks.
+
+    Strings of special tokens in a text are ordinary text.
+    """
     key = hash(tokenizer)
     if key not in _CACHES:
-        _CACHES[key] = WordCache(tokenizer)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        loaded = Tokenizer.from_str(tokenizer)
+        loaded.encode_special_tokens = True
+        _CACHES[key] = WordCache(lambda words: [e.ids for e in loaded.encode_batch_fast(words, add_special_tokens=False)])
     return _CACHES[key]
 
 
