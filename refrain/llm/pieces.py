@@ -198,18 +198,23 @@ def encode_pieces(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", te
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kept between the tasks of a worker.
-        cache = _CACHES.setdefault(model.name, WordCache(model.encode_words, split_pieces))
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(list(map(len, texts))):
-                ids, ends = cache.encode(texts[a:b])
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], [id_col, "ids"])
+        for _, found in _encoded(batches, model, id_col):
+            yield found
 
     return docs.select(id_col, F.coalesce(text_col, F.lit(""))).mapInArrow(encode, f"{id_col} {id_type}, ids array<int>")
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model: PieceModel, id_col: str) -> Iterator[tuple[list[str], pa.RecordBatch]]:
+    """Texts and their ids, a bounded number of characters at a time."""
+    cache = _CACHES.setdefault(model.name, WordCache(model.encode_words, split_pieces))  # kept between a worker's tasks
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for a, b in slices(list(map(len, texts))):
+            ids, ends = cache.encode(texts[a:b])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.astype(np.int32)))
+            yield texts[a:b], pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], [id_col, "ids"])
+
+
 def decode_pieces(ids: DataFrame, model: PieceModel, id_col: str = "doc_id") -> DataFrame:
     """``id_col, ids, text`` of every row of ids; null ids give an empty text."""
     id_type = ids.schema[id_col].dataType.simpleString()
@@ -220,3 +225,21 @@ def decode_pieces(ids: DataFrame, model: PieceModel, id_col: str = "doc_id") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], [id_col, "ids", "text"])
 
     return ids.select(id_col, "ids").mapInArrow(decode, f"{id_col} {id_type}, ids array<int>, text string")
+
+
+def piece_report(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, ids, n_ids, restored`` of every text: whether its ids decode to the text again.
+
+    The model reads its own sign for a blank as one, so such a sign comes back as a blank.
+    """
+    types = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, ids array<int>, n_ids long, restored boolean"
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _encoded(batches, model, id_col):
+            ids = found.column(1)
+            restored = [model.decode(i.values.to_pylist()) == t.replace(SPACE, " ") for i, t in zip(ids, batch)]
+            yield pa.RecordBatch.from_arrays(
+                [*found.columns, ids.value_lengths().cast(pa.int64()), pa.array(restored, pa.bool_())],
+                [id_col, "ids", "n_ids", "restored"])
+
+    return docs.select(id_col, F.coalesce(text_col, F.lit(""))).mapInArrow(both, types)

@@ -6,15 +6,21 @@ themselves return texts, spans, ids and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from refrain.llm.dialogues import perspectives
 from refrain.llm.exact import exact_groups
 from refrain.llm.fingerprints import near_copies
 from refrain.llm.language import identify_languages
+from refrain.llm.lines import near_lines
 from refrain.llm.packing import pack_documents
 from refrain.llm.passages import without_repeats
+from refrain.llm.pieces import PieceModel, piece_report
 from refrain.llm.token_files import round_trip
 from refrain.llm.tokens import tokenizer_json
+from refrain.llm.vectors import near_vectors
 from refrain.sources.tables import read_table
 
 
@@ -46,3 +52,25 @@ def fingerprint_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document."""
     return identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group vectors whose cosine is 0.95 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every conversation into one training example per participant."""
+    return perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def near_copy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the distinct lines of all documents that differ by at most two characters."""
+    return near_lines(read_table(spark, tables_dir, "documents"), edits=2)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into pieces and show that decoding gives its text back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = PieceModel(f.read())
+    return piece_report(read_table(spark, tables_dir, "documents"), model)
