@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrain.llm.staging import staged
+
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  keep: str = "smallest") -> DataFrame:
@@ -22,7 +24,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pick = {"smallest": F.min, "largest": F.max}[keep]
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("hash", F.unhex(F.md5("text")))
-    repeated = rows.groupBy("hash").count().where("count > 1").select("hash")
+    # Written first, so that the joins may split a text that very many rows share.
+    repeated = staged(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
 
     single = (rows.select(id_col, "hash", F.sha2("text", 256).alias("text_sha256"))
               .join(repeated, "hash", "left_anti")
