@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.llm.bitmaps import key_bitmap, may_contain
-from refrain.llm.rolling import mix, window_hashes, word_hashes
+from refrain.llm.rolling import mix, span_hashes, window_hashes, word_hashes
 from refrain.llm.staging import staged
 
 ANCHOR_WORDS = 6
@@ -35,15 +35,6 @@ def _paths(text: str, window: int) -> tuple[np.ndarray, ...] | None:
     return words, inner[least[first]], first, np.diff(first, append=len(least))
 
 
-def _span_hashes(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Hash of the words from ``start`` on, for spans of different sizes."""
-    out = np.zeros(len(start), np.uint64)
-    for n in np.unique(size).tolist():
-        rows = size == n
-        out[rows] = window_hashes(words, n)[start[rows]]
-    return out
-
-
 def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Word ranges of every document that lie in a window which also starts earlier.
 
@@ -54,23 +45,21 @@ def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     texts = docs.select(id_col, text_col).where(F.col(text_col).isNotNull())
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for text in batch.column(1):
                 if found := _paths(text.as_py(), window):
                     words, anchor, first, n = found
-                    path = _span_hashes(words, first, n + window - 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64))], ["anchor", "path"])
+                    yield anchor.view(np.int64), span_hashes(words, first, n + window - 1).view(np.int64)
 
     seen = staged(
-        texts.mapInArrow(_merged(anchors), "anchor long, path long").groupBy("anchor")
+        texts.mapInArrow(_merged(anchors, ["anchor", "path"]), "anchor long, path long").groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("path").alias("a"), F.max("path").alias("b"))
         .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("branches")), "anchors")
     straight = key_bitmap(seen.where("not branches"), "anchor")
     branching = key_bitmap(seen.where("branches"), "anchor")
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for row, text in enumerate(batch.column(1)):
                 if not (found := _paths(text.as_py(), window)):
@@ -84,34 +73,37 @@ def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 if not len(start):
                     continue
                 size = np.concatenate([n[whole], np.ones(len(single), np.int64)]) + window - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_span_hashes(words, start, size).view(np.int64)),
-                     pa.array(_span_hashes(mix(words), start, size).astype(np.uint32).view(np.int32)),
-                     batch.column(0).take(pa.array(np.full(len(start), row))),
-                     pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))],
-                    ["edge", "check", id_col, "first", "size"])
-
-    found = texts.mapInArrow(_merged(edges), f"edge long, check int, {id_col} {id_type}, first int, size int")
+                yield (span_hashes(words, start, size).view(np.int64),
+                       span_hashes(mix(words), start, size).astype(np.uint32).view(np.int32),
+                       np.full(len(start), batch.column(0)[row].as_py()), start.astype(np.int32), size.astype(np.int32))
+
+    found = staged(texts.mapInArrow(
+        _merged(edges, ["edge", "check", id_col, "first", "size"]), f"edge long, check int, {id_col} {id_type}, first int, size int"), "edges")
     place = F.struct(id_col, "first")
-    source = (found.groupBy("edge", "check").agg(F.min(place).alias("source"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
+    # Written first, so that the join may split an edge that very many documents share.
+    source = staged(found.groupBy("edge", "check").agg(F.min(place).alias("source"), F.count("*").alias("n"))
+                    .where("n > 1").drop("n"), "sources")
     later = found.join(source, ["edge", "check"]).where(place > F.col("source"))
     return later.groupBy(id_col).agg(F.sort_array(F.collect_list(
         F.struct("first", (F.col("first") + F.col("size")).alias("after")))).alias("spans"))
 
 
-def _merged(rows, least: int = 50_000):
-    """Join the small batches that a function yields into batches worth sending."""
+def _merged(rows, names: list[str], least: int = 50_000):
+    """Join the few rows that a function yields per text into batches worth sending."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in rows(batches):
-            held.append(batch)
-            n += batch.num_rows
+        for part in rows(batches):
+            held.append(part)
+            n += len(part[0])
             if n >= least:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                yield joined(held)
                 held, n = [], 0
         if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield joined(held)
+
+    def joined(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], names)
+
     return run
 
 

@@ -45,11 +45,15 @@ def word_hashes(text: bytes) -> np.ndarray:
     return mix((total[end] - total[start]) * down[start])
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` consecutive words."""
-    if len(words) < size:
-        return np.zeros(0, np.uint64)
+def span_hashes(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words of every span, given by first word and number of words."""
     up, down = _WORDS.upto(len(words) + 1)
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:-1], out=total[1:])
-    return mix((total[size:] - total[:-size]) * down[: len(words) - size + 1])
+    return mix((total[start + size] - total[start]) * down[start])
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` consecutive words."""
+    start = np.arange(max(0, len(words) - size + 1))
+    return span_hashes(words, start, np.full(len(start), size))
