@@ -1,10 +1,13 @@
-"""Skip-gram word vectors and verse embeddings (Spark ML Word2Vec)."""
+"""Skip-gram word vectors and verse embeddings ."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import Word2Vec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark ML Word2Vec defaults kept as the library's: window 5, one pass, step 0.025, verses cut
@@ -24,20 +27,89 @@ def word2vec(vector_size: int = 100, input_col: str = "verse", output_col: str =
                     numPartitions=num_partitions, **params)
 
 
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    """The learned vocabulary as ``word, vector array<double>``."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def _start_vectors(words: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Small start vectors that depend only on the word and the seed."""
+    return np.stack([np.random.default_rng([seed, zlib.crc32(w.encode()), len(w)]).random(size, np.float32) for w in words]) / size - 0.5 / size
+
+
+def skip_gram(verses: list[np.ndarray], size: int, seed: int, window: int = 5, step: float = 0.025, negative: int = 5,
+              piece: int = 1000, batch: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of skip-gram with negative sampling over word lists: distinct words and their vectors."""
+    parts = [v[i: i + piece] for v in verses for i in range(0, len(v), piece)]
+    words, ids, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    part = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+    vectors, context = _start_vectors(words, size, seed), np.zeros((len(words), size), np.float32)
+    rng = np.random.default_rng(seed)
+    reach = rng.integers(1, window + 1, len(ids))
+    pairs = []
+    for d in range(1, window + 1):
+        same = part[d:] == part[:-d]
+        at = np.flatnonzero(same & (reach[:-d] >= d))
+        pairs.append(np.stack([ids[at], ids[at + d]], 1))
+        at = np.flatnonzero(same & (reach[d:] >= d))
+        pairs.append(np.stack([ids[at + d], ids[at]], 1))
+    pairs = rng.permutation(np.concatenate(pairs))
+    odds = np.cumsum(counts**0.75)
+    wanted = np.array([1] + [0] * negative, np.float32)
+
+    def add(table: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
+        # A frequent word occurs often in a batch; the root keeps its summed steps small.
+        order = np.argsort(rows, kind="stable")
+        found, first, n = np.unique(rows[order], return_index=True, return_counts=True)
+        table[found] += np.add.reduceat(change[order], first) / np.sqrt(n)[:, None].astype(np.float32)
+
+    for i in range(0, len(pairs), batch):
+        centre, near = pairs[i: i + batch].T
+        drawn = np.searchsorted(odds, rng.random((len(near), negative)) * odds[-1])
+        other = np.concatenate([near[:, None], np.minimum(drawn, len(words) - 1)], 1)
+        v, c = vectors[centre], context[other]
+        error = step * (wanted - 1 / (1 + np.exp(-np.einsum("bd,bkd->bk", v, c).clip(-30, 30))))
+        add(vectors, centre, np.einsum("bk,bkd->bd", error, c))
+        add(context, other.ravel(), (error[:, :, None] * v[:, None]).reshape(-1, size))
+    return words, vectors
+
+
+_UNIT = 1 << 30
 
 
-def embed(model: Word2VecModel, verses: DataFrame, out: str = "features") -> DataFrame:
-    """Average word vector per verse; unknown words add zero but count in the divisor.
+def learn_vectors(verses: DataFrame, vector_size: int = 100, rows_per_shard: int = 1_000, seed: int = 42) -> DataFrame:
+    """Skip-gram vectors of every word in ``row_id, verse_id, verse``: ``word, vector``.
 
-    Uses the fitted model's own transform, which broadcasts the vocabulary once per job.
+    Rows are dealt to shards of about ``rows_per_shard`` by a hash of their id.  Shards train on
+    their own from the same start vectors, and a word's vector is the mean over its shards.  The mean
+    is taken over whole multiples of 2**-30, whose sum does not depend on their order, so every run
+    gives the same vectors.  The vocabulary stays a distributed table.
     """
-    m = model.copy({model.outputCol: out}) if out != model.getOutputCol() else model
-    return m.transform(verses)
+    shards = max(1, -(-verses.count() // rows_per_shard))
 
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = [np.asarray(v, object) for v in rows.sort_values(["row_id", "verse_id"])["verse"] if len(v)]
+        if not lists:
+            return pd.DataFrame({"word": [], "vector": []})
+        words, vectors = skip_gram(lists, vector_size, seed)
+        return pd.DataFrame({"word": words, "vector": list(np.rint(vectors.astype(np.float64) * _UNIT).astype(np.int64))})
 
-def embedding_array(features: str = "features"):
-    """An ML vector column as ``array<double>``, keeping its name."""
-    return vector_to_array(F.col(features)).alias(features)
+    learned = (verses.select("row_id", "verse_id", "verse")
+               .withColumn("shard", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(shards)))
+               .groupBy("shard").applyInPandas(train, "word string, vector array<long>"))
+    sums = learned.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *_sums(F.col("vector"), vector_size))
+    return sums.select("word", F.array(*(F.col(f"_{i}") / F.col("n") / _UNIT for i in range(vector_size))).alias("vector"))
+
+
+def _sums(vector: Column, size: int) -> list[Column]:
+    return [F.sum(F.get(vector, F.lit(i))).alias(f"_{i}") for i in range(size)]
+
+
+def average_vectors(verses: DataFrame, vectors: DataFrame, vector_size: int) -> DataFrame:
+    """``row_id, verse_id, features``: the mean vector of each verse's words.
+
+    Words without a vector add zero but count in the divisor.  Words are counted per verse before
+    the join, which Spark plans by the size of the vocabulary.
+    """
+    words = (verses.select("row_id", "verse_id", F.size("verse").alias("length"), F.explode_outer("verse").alias("word"))
+             .groupBy("row_id", "verse_id", "length", "word").agg(F.count(F.lit(1)).alias("times")))
+    known = words.join(vectors, "word", "left")
+    sums = known.groupBy("row_id", "verse_id", "length").agg(
+        *(F.sum(F.col("times") * F.get("vector", F.lit(i))).alias(f"_{i}") for i in range(vector_size)))
+    return sums.select("row_id", "verse_id", F.array(
+        *(F.coalesce(F.try_divide(f"_{i}", "length"), F.lit(0.0)) for i in range(vector_size))).alias("features"))

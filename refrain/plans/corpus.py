@@ -118,6 +118,12 @@ def prepared(spark: SparkSession, tables_dir: str, check_train: bool = True) ->
     return with_label(rows, labels).select("row_id", "song_id", "lyrics", "genre", "label", "split")
 
 
+def corpus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with its persisted id and unchanged text: ``row_id, song_id, lyrics``."""
+    location = prepared_corpus_table(spark, tables_dir)
+    return spark.read.parquet(f"{location}/rows").select("row_id", "song_id", "lyrics")
+
+
 def prepare_training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed, validated train and test rows of the lyrics corpus."""
     return prepared(spark, tables_dir)

@@ -19,27 +19,33 @@ import numpy as np
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, Word2VecModel
+from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.functions.hashing import fold_of
-from refrain.operators.classify import accuracy_summary, coefficient_table, confusion_counts, logistic_regression
-from refrain.operators.embedding import embed, embedding_array, word2vec, word_vectors
+from refrain.operators.classify import accuracy_summary, coefficient_table, confusion_counts, logistic_regression, score_text
+from refrain.operators.embedding import average_vectors, learn_vectors, word2vec
 from refrain.operators.transformers import LyricsToVerse
 from refrain.operators.verses import document_verses, line_verses
-from refrain.plans.corpus import LYRICS, EmptyTrainingSet, corpus_labels, prepared
+from refrain.plans.corpus import LYRICS, EmptyTrainingSet, corpus_labels, corpus_rows, prepared
 from refrain.sources.models import load_pipeline, save_model
 from refrain.sources.tables import fingerprint, publish, table_path, workspace, write_table
 
 MODEL_NAME = "logreg_custom"
 TUNED_NAME = "cross_validation"
+FIRST_SCORES = "first_scores"
 
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """Parameters of a training run; the defaults are the classifier's documented grid."""
+    """Parameters of a training run; the defaults are the classifier's documented grid.
+
+    ``fit_rows`` bounds the labelled corpus rows that a classifier is fitted on; counts and tests
+    cover all rows.  ``parallelism`` fits run at once, each with a vocabulary on the driver.
+    """
 
     unit: str = "document"
     vector_sizes: tuple[int, ...] = (50, 100, 150)
@@ -48,12 +54,9 @@ class TrainingConfig:
     num_folds: int = 3
     sentences_in_verse: int = 4
     seed: int = 42
-    word2vec_partitions: int | None = None
-    words_per_partition: int = 20_000_000
     min_count: int = 1
-    max_vocabulary: int = 2_000_000
-    rows_per_partition: int = 100_000
-    parallelism: int | None = None
+    fit_rows: int = 1_000_000
+    parallelism: int = 3
 
 
 def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
@@ -67,51 +70,15 @@ def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
     raise ValueError(f"unknown unit {cfg.unit!r}; use 'document' or 'line'")
 
 
-def word2vec_partitions(train: DataFrame, cfg: TrainingConfig) -> int:
-    """Word2Vec partitions for a training set: the configured number, or else one per
-    ``words_per_partition`` training words (20 million by default).
+def fitting_rows(train: DataFrame, n_rows: int, cfg: TrainingConfig) -> DataFrame:
+    """About ``fit_rows`` corpus rows, chosen by a hash of the row id, in one sorted partition.
 
-    A training set up to that size trains in one task, which keeps the vectors identical from
-    run to run: Spark ML's Word2Vec gives different vectors on every run once it trains on
-    several partitions.  A larger one is split so that no task holds more than that many
-    words, trading run-to-run equality for bounded work per task.
+    Word2Vec's result depends on the order of its rows and on how they are partitioned, so the fit
+    gets the same order on every run and cluster.
     """
-    if cfg.word2vec_partitions:
-        return cfg.word2vec_partitions
-    words = train.agg(F.sum(F.size("verse"))).collect()[0][0] or 0
-    return max(1, -(-int(words) // cfg.words_per_partition))
-
-
-def compact(df: DataFrame, n_rows: int, rows_per_partition: int) -> DataFrame:
-    """Merge partitions (without a shuffle) down to one per ``rows_per_partition`` rows.
-
-    Iterative fits run one job per iteration, so a small training set spread over many
-    partitions pays task overhead on every iteration; a large one keeps its partitioning.
-    """
-    wanted = max(1, -(-int(n_rows) // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
-
-
-class VocabularyTooLarge(RuntimeError):
-    """Raised before a Word2Vec fit whose vocabulary would not fit on the driver."""
-
-
-def check_vocabulary(train: DataFrame, cfg: TrainingConfig) -> None:
-    """Fail fast when the words kept by ``min_count`` exceed ``max_vocabulary``.
-
-    Word2Vec holds its vocabulary with a vector per word on the driver and broadcasts it, so
-    its size must be bounded.  The estimate is a HyperLogLog count of distinct words occurring
-    at least ``min_count`` times (map-side combined); a larger corpus needs a higher
-    ``min_count``.
-    """
-    words = train.select(F.explode("verse").alias("w"))
-    if cfg.min_count > 1:
-        words = words.groupBy("w").count().filter(F.col("count") >= cfg.min_count)
-    estimate = words.agg(F.approx_count_distinct("w", 0.02)).collect()[0][0] or 0
-    if estimate > cfg.max_vocabulary:
-        raise VocabularyTooLarge(
-            f"about {estimate} words reach min_count={cfg.min_count}; more than max_vocabulary="
-            f"{cfg.max_vocabulary} word vectors would be held on the driver, so raise min_count")
+    share = min(1.0, cfg.fit_rows / max(1, n_rows))
+    chosen = F.pmod(F.xxhash64("row_id", F.lit(cfg.seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+    return train.filter(chosen).repartition(1).sortWithinPartitions("row_id", "verse_id")
 
 
 def _evaluator() -> MulticlassClassificationEvaluator:
@@ -121,14 +88,12 @@ def _evaluator() -> MulticlassClassificationEvaluator:
 def cross_validate(train: DataFrame, cfg: TrainingConfig):
     """k-fold search over vector sizes by mean held-out verse accuracy, then a refit.
 
-    Every (fold, grid point) fit is independent, so up to ``parallelism`` of them (all by
-    default) run at once as concurrent Spark jobs; folds come from the ``fold`` column.
+    Every (fold, grid point) fit is independent, so ``parallelism`` of them run at once as
+    concurrent Spark jobs; folds come from the ``fold`` column.
     Returns a ``CrossValidatorModel`` (best pipeline refitted on all rows, mean and standard
     deviation per grid point), the grid rows, the best index and the per-fold accuracies.
     """
-    check_vocabulary(train, cfg)
-    w2v = word2vec(cfg.vector_sizes[0], num_partitions=word2vec_partitions(train, cfg), seed=cfg.seed,
-                   minCount=cfg.min_count)
+    w2v = word2vec(cfg.vector_sizes[0], seed=cfg.seed, minCount=cfg.min_count)
     lr = logistic_regression(cfg.reg_param, cfg.max_iter)
     pipeline = Pipeline(stages=[w2v, lr])
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
@@ -140,7 +105,7 @@ def cross_validate(train: DataFrame, cfg: TrainingConfig):
         model = pipeline.fit(train.filter(F.col("fold") != fold), grid[i])
         return fold, i, evaluator.evaluate(model.transform(train.filter(F.col("fold") == fold)))
 
-    with ThreadPoolExecutor(max_workers=cfg.parallelism or len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
         scores = list(pool.map(inheritable_thread_target(train.sparkSession)(fit_and_score), tasks))
     per_grid = [[acc for _, i, acc in sorted(scores) if i == g] for g in range(len(grid))]
     means = [float(np.mean(a)) for a in per_grid]
@@ -163,9 +128,12 @@ GRID_SCHEMA = ("grid_index int, sentences_in_verse int, vector_size int, reg_par
 
 
 def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str], model_root: str,
-                     cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
+                     cfg: TrainingConfig = TrainingConfig(), score_first: DataFrame | None = None) -> DataFrame:
     """Tune, test and save a genre model; returns its one-row metrics table.
 
+    ``score_first`` (``row_id`` and the text column) is scored by the fitted model before it is
+    saved, and written to ``<model_root>/first_scores``, to compare a reloaded model with.
+
     Writes ``<model_root>/logreg_custom`` (the model with its label list, overwriting),
     ``<model_root>/cross_validation`` (the fitted validator: grid, fold metrics, best model),
     ``<model_root>/tuning`` (mean fold accuracy per grid point), ``<model_root>/folds``
@@ -177,8 +145,10 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
         counts = {r["split"]: r for r in examples.groupBy("split").agg(F.count(F.lit(1)).alias("verses")).collect()}
         if "train" not in counts:
             raise EmptyTrainingSet("no training verse to fit")
-        train = compact(train, counts["train"]["verses"], cfg.rows_per_partition)
-        cv_model, grid_rows, best, fold_rows = cross_validate(train, cfg)
+        corpus_sides = {r["split"]: r["n"] for r in corpus.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+        fit_on = fitting_rows(train, corpus_sides["train"], cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        cv_model, grid_rows, best, fold_rows = cross_validate(fit_on, cfg)
+        fit_on.unpersist()
         best_model: PipelineModel = cv_model.bestModel
         text_col = "lyrics" if cfg.unit == "document" else "line"
         full = PipelineModel(stages=[
@@ -186,6 +156,8 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
             *best_model.stages,
             IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
         ])
+        if score_first is not None:
+            write_table(score_text(full, score_first, ["row_id"]), f"{model_root}/{FIRST_SCORES}")
         save_model(full, f"{model_root}/{MODEL_NAME}")
         save_model(cv_model, f"{model_root}/{TUNED_NAME}")
         write_table(spark.createDataFrame(grid_rows, GRID_SCHEMA).coalesce(1), f"{model_root}/tuning")
@@ -193,7 +165,6 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
                     f"{model_root}/folds")
         test = best_model.transform(examples.filter(F.col("split") == "test"))
         summary = accuracy_summary(test).collect()[0]
-        corpus_sides = {r["split"]: r["n"] for r in corpus.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         row = (
             float(grid_rows[best][5]),
             None if summary["accuracy"] is None else float(summary["accuracy"]),
@@ -221,8 +192,9 @@ def model_root(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = Train
 def ensure_model(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = TrainingConfig()) -> str:
     """Root folder of the trained model for this corpus and configuration, training it when absent."""
     root = model_root(spark, tables_dir, cfg)
+    raw = corpus_rows(spark, tables_dir) if cfg.unit == "document" else None
     return publish(spark, lambda tmp: train_classifier(
-        spark, prepared(spark, tables_dir), corpus_labels(spark, tables_dir), tmp, cfg), root)
+        spark, prepared(spark, tables_dir), corpus_labels(spark, tables_dir), tmp, cfg, raw), root)
 
 
 def train_genre_classifier(spark: SparkSession, tables_dir: str, cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
@@ -285,52 +257,39 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_counts(_scored_test(spark, tables_dir), labels)
 
 
-def _word2vec_root(spark: SparkSession, tables_dir: str, vector_size: int, cfg: TrainingConfig) -> str:
+def word_vector_table(spark: SparkSession, tables_dir: str, vector_size: int = 100,
+                      cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
+    """``word, vector`` of every training word, learned once per corpus and size."""
     fp = fingerprint(spark, [table_path(tables_dir, LYRICS)], vector_size=vector_size, **asdict(cfg))
-    return workspace(spark, "word2vec", fp)
-
-
-def ensure_word2vec(spark: SparkSession, tables_dir: str, vector_size: int = 100,
-                    cfg: TrainingConfig = TrainingConfig()) -> Word2VecModel:
-    """Word2Vec fitted on the training verses, saved once per corpus and size."""
-    root = _word2vec_root(spark, tables_dir, vector_size, cfg)
 
     def build(tmp: str) -> None:
         train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            check_vocabulary(train, cfg)
-            parts = word2vec_partitions(train, cfg)
-            w2v = word2vec(vector_size, num_partitions=parts, seed=cfg.seed, minCount=cfg.min_count)
-            save_model(w2v.fit(train), f"{tmp}/model")
-        finally:
-            train.unpersist()
+        write_table(learn_vectors(train, vector_size, seed=cfg.seed), tmp)
 
-    publish(spark, build, root)
-    return Word2VecModel.load(f"{root}/model")
+    return spark.read.parquet(publish(spark, build, workspace(spark, "word-vectors", fp)))
 
 
 def learn_word_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
     """Skip-gram vectors of every distinct word of the training verses."""
-    return word_vectors(ensure_word2vec(spark, tables_dir, vector_size))
+    return word_vector_table(spark, tables_dir, vector_size)
 
 
 def embed_verses(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
     """Average word vector of every verse of the prepared corpus."""
-    model = ensure_word2vec(spark, tables_dir, vector_size)
     verses = training_examples(prepared(spark, tables_dir), TrainingConfig())
-    return embed(model, verses).select("row_id", "verse_id", embedding_array("features"))
+    return average_vectors(verses, word_vector_table(spark, tables_dir, vector_size), vector_size)
 
 
 def fit_genre_logreg(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
     """Logistic regression on embedded training verses: one row of coefficients per class."""
     cfg = TrainingConfig()
-    model = ensure_word2vec(spark, tables_dir, vector_size, cfg)
     train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-    embedded = model.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = train.select("row_id", "verse_id", "label")
+    embedded = average_vectors(train, word_vector_table(spark, tables_dir, vector_size, cfg), vector_size)
+    rows = fitting_rows(embedded.join(labels, ["row_id", "verse_id"]), labels.count(), cfg)
+    features = rows.select(array_to_vector("features").alias("features"), "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        features = compact(embedded, embedded.count(), cfg.rows_per_partition)
         lr = logistic_regression(cfg.reg_param, cfg.max_iter).fit(features)
     finally:
-        embedded.unpersist()
+        features.unpersist()
     return coefficient_table(spark, lr)

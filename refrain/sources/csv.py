@@ -18,14 +18,13 @@ def read_text_csv(
 ) -> DataFrame:
     """Read headered CSV files with every column as text (no type inference).
 
-    Quoted fields keep their line breaks, CRs and commas; a doubled quote inside a quoted
+    Columns are found by their names in the header, in any order; files whose headers differ fail
+    the scan.  Quoted fields keep their line breaks, CRs and commas; a doubled quote inside a quoted
     field is one quote (``escape``).  ``multi_line`` keeps quoted line breaks inside a record, at the cost
     of reading each file in one task, so a large corpus should arrive as many files.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", escape)
@@ -33,8 +32,9 @@ def read_text_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(path)
     )
+    header = StructType([StructField(c, StringType(), True) for c in reader.csv(path).columns])
+    return reader.schema(header).option("enforceSchema", False).csv(path).select(*columns)
 
 
 def read_lyrics_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

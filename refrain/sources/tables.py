@@ -61,6 +61,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as tables written by Spark are."""
+    p, fs = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system."""
     p, fs = _fs(spark, path)
@@ -68,18 +74,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], **params) -> str:
-    """A short digest of input files (path, size, modification time) and job parameters.
+    """A short digest of input tables (path, size, number of files, modification time) and job parameters.
 
-    Only file metadata is listed; no data is read.
+    Asks the file system for a summary of each path, so the number of calls does not grow with
+    the number of files; writing, adding or removing a file changes the digest.
     """
     entries = []
-    for path in paths:
+    for path in sorted(paths):
         p, fs = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    entries.sort()
+        status, content = fs.getFileStatus(p), fs.getContentSummary(p)
+        entries.append((status.getPath().toString(), content.getLength(), content.getFileCount(),
+                        status.getModificationTime()))
     blob = json.dumps({"files": entries, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 

@@ -17,20 +17,25 @@ from pyspark.sql import functions as F
 from refrain.operators.classify import score_text
 from refrain.plans.training import MODEL_NAME, ensure_model
 from refrain.sources.models import load_pipeline
-from refrain.sources.tables import fingerprint, read_table, table_path, workspace, write_table
+from refrain.sources.tables import fingerprint, is_folder, read_table, table_path, workspace, write_table
 
 REQUESTS = "score_requests"
 TEXT_KEY = "lyrics"
+# What Spark says when two runs of one streaming query meet.
+CHECKPOINT_IN_USE = ("CONCURRENT_STREAM_LOG_UPDATE", "CONCURRENT_QUERY", "ConcurrentModificationException")
 KEEP = ["request_id", "received_at", "client", "status"]
 
 
-# A body holding one object and nothing after it, around optional JSON whitespace.
-_ONE_OBJECT = "(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*$"
-
-
 def _object_keys(b: Column) -> Column:
-    """Top-level keys of a body that is exactly one JSON object, else null."""
-    return F.when(b.rlike(_ONE_OBJECT), F.json_object_keys(b))
+    """Top-level keys of a body that is exactly one JSON object, else null.
+
+    The body must also be valid as the only element of an array and as a member of an object:
+    parsers stop at the end of a first value, and text after it would otherwise go unnoticed.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}")))
+    one = (F.size(listed.cast("array<variant>")) == 1) & member.isNotNull()
+    return F.when(one & F.schema_of_variant(F.try_parse_json(b)).startswith("OBJECT"), F.json_object_keys(b))
 
 
 def request_status(body: str | Column) -> Column:
@@ -39,16 +44,24 @@ def request_status(body: str | Column) -> Column:
     return F.when(_object_keys(b).isNull(), F.lit("invalid_body")).otherwise(F.lit("ok"))
 
 
+def _number_as_written(b: Column, key: str, value: Column) -> Column:
+    """The digits of a number behind ``key``, where the parser would give 1.5 for 1.50; else null."""
+    found = F.schema_of_variant(F.try_variant_get(F.try_parse_json(b), f"$.{key}", "variant"))
+    numbers = F.regexp_extract_all(b, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.get(same, F.lit(0)))
+
+
 def request_text(body: str | Column, key: str = TEXT_KEY) -> Column:
     """The value of ``key`` (exact case) with escapes decoded; ``""`` when the key is absent.
 
-    A JSON null gives null, a number or boolean its JSON text; invalid bodies give null.
+    A JSON null gives null, a number its text as written, a boolean its JSON text; invalid bodies give null.
     """
     b = F.col(body) if isinstance(body, str) else body
-    keys = _object_keys(b)
+    keys, value = _object_keys(b), F.get_json_object(b, f"$.{key}")
     return (
         F.when(keys.isNull(), F.lit(None).cast("string"))
-        .when(F.array_contains(keys, key), F.get_json_object(b, f"$.{key}"))
+        .when(F.array_contains(keys, key), F.coalesce(_number_as_written(b, key, value), value))
         .otherwise(F.lit(""))
     )
 
@@ -73,6 +86,13 @@ def parse_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.drop("body")
 
 
+def table_stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern that stream a table: its own folder, or the one that holds its only file."""
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return tuple(path.rsplit("/", 1))
+
+
 def request_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Request files of a folder as a stream, taken in arrival (modification) order."""
@@ -116,11 +136,11 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = workspace(spark, "streams", "requests", fp)
     for attempt in range(3):
         try:
-            return score_request_folder(spark, tables_dir, f"{REQUESTS}.parquet", f"{root}/{MODEL_NAME}",
-                                        f"{base}/output", f"{base}/checkpoint")
-        except Exception:
+            return score_request_folder(spark, *table_stream_source(spark, table_path(tables_dir, REQUESTS)),
+                                        f"{root}/{MODEL_NAME}", f"{base}/output", f"{base}/checkpoint")
+        except Exception as error:
             # Another run of the same query holds the checkpoint; resume after it finishes.
-            if attempt == 2:
+            if attempt == 2 or not any(sign in str(error) for sign in CHECKPOINT_IN_USE):
                 raise
             time.sleep(5 * (attempt + 1))
 

@@ -99,3 +99,18 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, scratch):
     out = os.path.join(scratch, "labels")
     assert main(["labels", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 8
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('genre,lyrics,song_id\npop,"one\ntwo",5\n')
+    assert [tuple(r) for r in read_lyrics_csv(spark, scratch, ["song_id", "lyrics", "genre"]).collect()] == [(5, "one\ntwo", "pop")]
+
+
+def test_digest_changes_with_the_table(spark, scratch):
+    table = f"{scratch}/t.parquet"
+    spark.range(10).repartition(3).write.parquet(table)
+    first = fingerprint(spark, [table], size=1)
+    assert first == fingerprint(spark, [table], size=1) != fingerprint(spark, [table], size=2)
+    spark.range(1).write.mode("append").parquet(table)
+    assert first != fingerprint(spark, [table], size=1)

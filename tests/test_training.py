@@ -2,10 +2,13 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import functions as F
 
 from refrain.operators.classify import score_text
-from refrain.plans.training import MODEL_NAME, TrainingConfig, training_examples
+from refrain.operators.embedding import average_vectors, learn_vectors
+from refrain.plans.scoring import compare_scores
+from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, training_examples
 from refrain.sources.models import load_pipeline, model_labels
 
 from tests.corpus import made_up_corpus as _corpus
@@ -76,15 +79,29 @@ def test_tuned_model_reloads_with_its_metrics(spark, trained):
     assert len(cv.getEstimatorParamMaps()) == 2
 
 
-def test_vocabulary_bound_fails_fast(spark):
-    from refrain.plans.training import VocabularyTooLarge, check_vocabulary
+def test_fitting_rows_are_bounded_and_in_order(spark):
+    corpus, _ = _corpus(spark, 60)
+    ex = training_examples(corpus, TrainingConfig())
+    ids = [r["row_id"] for r in fitting_rows(ex, ex.count(), TrainingConfig()).collect()]
+    assert ids == sorted(r["row_id"] for r in ex.collect())
+    few = fitting_rows(ex.repartition(5), ex.count(), TrainingConfig(fit_rows=20))
+    assert 0 < few.count() < len(ids) and few.collect() == fitting_rows(ex, ex.count(), TrainingConfig(fit_rows=20)).collect()
 
-    corpus, _ = _corpus(spark, 30)
+
+def test_word_vectors_repeat_over_several_shards(spark):
+    corpus, _ = _corpus(spark, 60)
     ex = training_examples(corpus, TrainingConfig())
-    check_vocabulary(ex, TrainingConfig())
-    with pytest.raises(VocabularyTooLarge):
-        check_vocabulary(ex, TrainingConfig(max_vocabulary=5))
-    check_vocabulary(ex, TrainingConfig(max_vocabulary=5, min_count=10_000))
+    one, two = ({r["word"]: r["vector"] for r in learn_vectors(df, 8, rows_per_shard=15).collect()}
+                for df in (ex, ex.repartition(7)))
+    assert one == two and set(one) == {w for r in ex.collect() for w in r["verse"]}
+    assert all(len(v) == 8 and all(abs(x) < 100 for x in v) for v in one.values())
+
+
+def test_average_vectors(spark):
+    verses = spark.createDataFrame([(1, 0, ["a", "a", "b", "x"]), (2, 0, ["x"]), (3, 0, [])], "row_id long, verse_id int, verse array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, 0.0])], "word string, vector array<double>")
+    found = {r["row_id"]: r["features"] for r in average_vectors(verses, vectors, 2).collect()}
+    assert found == {1: [1.5, 1.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
 
 
 def test_fold_accuracies_average_to_the_grid_means(spark, trained):
@@ -108,12 +125,11 @@ def test_accuracy_of_no_verses(spark):
     assert (r["n_verses"], r["n_correct"]) == (3, 2) and r["majority_share"] == 2 / 3
 
 
-def test_word2vec_partitions_bound_words_per_task(spark):
-    from refrain.plans.training import word2vec_partitions
-
-    corpus, _ = _corpus(spark, 30)
-    ex = training_examples(corpus, TrainingConfig())
-    words = sum(len(r["verse"]) for r in ex.collect())
-    assert word2vec_partitions(ex, TrainingConfig()) == 1
-    assert word2vec_partitions(ex, TrainingConfig(words_per_partition=50)) == -(-words // 50)
-    assert word2vec_partitions(ex, TrainingConfig(word2vec_partitions=3)) == 3
+def test_a_changed_model_does_not_score_like_before(spark, trained):
+    corpus, _, root, _ = trained
+    model = load_pipeline(f"{root}/{MODEL_NAME}")
+    before = score_text(model, corpus, ["row_id"])
+    assert all(r["same_as_before"] for r in compare_scores(model, corpus, before).collect())
+    names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=model_labels(model)[1:] + model_labels(model)[:1])
+    changed = PipelineModel(stages=[*model.stages[:-1], names])
+    assert not any(r["same_as_before"] for r in compare_scores(changed, corpus, before).collect())
