@@ -32,8 +32,12 @@ def _start_vectors(words: np.ndarray, size: int, seed: int) -> np.ndarray:
     return np.stack([np.random.default_rng([seed, zlib.crc32(w.encode()), len(w)]).random(size, np.float32) for w in words]) / size - 0.5 / size
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x.clip(-30, 30)))
+
+
 def skip_gram(verses: list[np.ndarray], size: int, seed: int, window: int = 5, step: float = 0.025, negative: int = 5,
-              piece: int = 1000, batch: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+              piece: int = 1000, batch: int = 4096, shared: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """One pass of skip-gram with negative sampling over word lists: distinct words and their vectors."""
     parts = [v[i: i + piece] for v in verses for i in range(0, len(v), piece)]
     words, ids, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
@@ -50,8 +54,6 @@ def skip_gram(verses: list[np.ndarray], size: int, seed: int, window: int = 5, s
         pairs.append(np.stack([ids[at + d], ids[at]], 1))
     pairs = rng.permutation(np.concatenate(pairs))
     odds = np.cumsum(counts**0.75)
-    wanted = np.array([1] + [0] * negative, np.float32)
-
     def add(table: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
         # A frequent word occurs often in a batch; the root keeps its summed steps small.
         order = np.argsort(rows, kind="stable")
@@ -60,12 +62,14 @@ def skip_gram(verses: list[np.ndarray], size: int, seed: int, window: int = 5, s
 
     for i in range(0, len(pairs), batch):
         centre, near = pairs[i: i + batch].T
-        drawn = np.searchsorted(odds, rng.random((len(near), negative)) * odds[-1])
-        other = np.concatenate([near[:, None], np.minimum(drawn, len(words) - 1)], 1)
-        v, c = vectors[centre], context[other]
-        error = step * (wanted - 1 / (1 + np.exp(-np.einsum("bd,bkd->bk", v, c).clip(-30, 30))))
-        add(vectors, centre, np.einsum("bk,bkd->bd", error, c))
-        add(context, other.ravel(), (error[:, :, None] * v[:, None]).reshape(-1, size))
+        # The batch shares its random words, so most of the work is three matrix products.
+        other = np.unique(np.searchsorted(odds, rng.random(shared) * odds[-1]).clip(max=len(words) - 1))
+        v, c, far = vectors[centre], context[near], context[other]
+        pull = step * (1 - _sigmoid((v * c).sum(1)))[:, None]
+        push = -step * negative / len(other) * _sigmoid(v @ far.T)
+        add(vectors, centre, pull * c + push @ far)
+        add(context, near, pull * v)
+        context[other] += push.T @ v / np.float32(max(1, len(near) * negative / len(other)) ** 0.5)
     return words, vectors
 
 
