@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _BLANKS_AROUND_BLANK = re.compile(r"\s \s")
 _WORD_END = re.compile(r"(?<=\S)(?= )")
 
@@ -50,7 +55,7 @@ class WordCache:
         found = self.encode_words(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self.ends[-1]
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.ends = np.concatenate([self.ends, ends])
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +79,35 @@ class WordCache:
         return np.insert(ids, ends, end_id).astype(np.uint32), ends + np.arange(1, len(texts) + 1)
 
 
+_LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA)]
+_LETTER_RUN = re.compile(f" ?[{''.join(_LETTERS)}]+(?=[\\x00-@\\[-`{{-\\x7f]|\\Z)")
+
+
+def word_encoder(tokenizer: Tokenizer, at_once: int = 5_000) -> Callable[[list[str]], list[list[int]]]:
+    """A function that gives the ids of words, several times faster than the tokenizer's own call.
+
+    A run of Latin letters is always one token group of these tokenizers, so it goes straight to the
+    merging model, in the spelling the tokenizer gives its letters.  The rest of a word, usually
+    punctuation that many words share, takes the ordinary way.
+    """
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    shown = lambda text: "".join(group for group, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text)))
+    spelling = {ord(c): shown(c) for c in _LETTERS} | {ord(" "): shown(" a").removesuffix("a")}
+    merge, run = tokenizer.model.tokenize, _LETTER_RUN.match
+
+    def encode(words: list[str]) -> list[list[int]]:
+        heads = [found[0] if (found := run(word)) else "" for word in words]
+        tails = [word[len(head):] for word, head in zip(words, heads)]
+        ids = {head: [token.id for token in merge(head.translate(spelling))] for head in set(heads)}
+        others = sorted(set(tails) - ids.keys())
+        for i in range(0, len(others), at_once):
+            part = others[i: i + at_once]
+            ids.update(zip(part, [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        return [ids[head] + ids[tail] for head, tail in zip(heads, tails)]
+
+    return encode
+
+
 _CACHES: dict[int, WordCache] = {}
 
 
@@ -89,7 +123,7 @@ def word_cache(tokenizer: str) -> WordCache:
 
         loaded = Tokenizer.from_str(tokenizer)
         loaded.encode_special_tokens = True
-        _CACHES[key] = WordCache(lambda words: [e.ids for e in loaded.encode_batch_fast(words, add_special_tokens=False)])
+        _CACHES[key] = WordCache(word_encoder(loaded))
     return _CACHES[key]
 
 

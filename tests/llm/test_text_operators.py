@@ -18,7 +18,7 @@ from refrain.llm.packing import pack_documents, place
 from refrain.llm.passages import without_repeats
 from refrain.llm.pieces import PieceModel, piece_report
 from refrain.llm.token_files import code_lengths, encode_texts, read_token_files, write_token_files
-from refrain.llm.tokens import split_words, tokenizer_json, word_cache
+from refrain.llm.tokens import split_words, tokenizer_json, word_cache, word_encoder
 
 # Column names that clash with those the operators use inside; the values mean nothing.
 SCHEMA = "doc_id long, text string, lang string, hash int, node int, line string, size int"
@@ -124,6 +124,17 @@ def test_words_are_cut_where_encoding_is_independent(texts):
             assert part.tolist() == [*plain.encode(t, add_special_tokens=False).ids, 7]
 
 
+def test_word_encoder_gives_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(3)
+    # Made-up words: letters beside apostrophes, digits, marks, other scripts and line breaks.
+    words = ["".join(rng.choices("abZlst\u00e9\u00df\u017f\u043f\u03a9' ,.1\u00bd\n\t\u0301\u00aa_-", k=rng.randint(0, 12))) for _ in range(3000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        plain = Tokenizer.from_str(tokenizer_json(name))
+        assert word_encoder(plain, at_once=100)(words) == [e.ids for e in plain.encode_batch(words, add_special_tokens=False)]
+
+
 def test_packing_is_whole_and_tight(docs, texts):
     cache = word_cache(tokenizer_json("byte_bpe_50k.json"))
     rows = pack_documents(docs, tokenizer_json("byte_bpe_50k.json"), end_id=0, capacity=256).toPandas()
