@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of Parquet tables.
 
-    python -m refrain <job> <tables_dir> [--output PATH] [--show N]
+    python -m refrain <job> <tables_dir> [--model PATH] [--output PATH] [--show N]
 
 Without ``--output`` the first rows are shown; with it the result is written as Parquet.
 The session comes from ``spark-submit`` or the local defaults; set ``spark.checkpoint.dir`` to
@@ -36,30 +36,39 @@ JOBS = {
     "confusion": training.confusion_matrix,
     "score": scoring.score_songs_batch,
     "score-lines": scoring.score_lyric_lines,
+    "score-sheets": scoring.score_new_sheets,
+    "fill-genres": scoring.fill_missing_genres,
     "score-stream": requests.score_requests_stream,
     "stream-counts": requests.predicted_genre_counts,
+    "request-health": requests.request_health_stream,
     "drift": requests.predicted_genre_drift,
     "features": numeric.read_feature_table,
     "regression": numeric.train_regression_model,
     "clusters": numeric.cluster_tracks,
     "cluster-profile": numeric.cluster_label_profile,
+    "cluster-genres": numeric.cluster_genre_mix,
     "label-conflicts": quality.cover_label_conflicts,
     "leakage": quality.test_text_leakage,
 }
 
+SCORING = ("score", "score-lines", "score-sheets", "fill-genres", "score-stream")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m refrain", description="Run one job over a folder of tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <name>.parquet tables")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--model", help="folder of a trained model, for scoring jobs; no training then takes place")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
+    if args.model and args.job not in SCORING:
+        parser.error(f"--model is for {', '.join(SCORING)}")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"refrain-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **({"model_dir": args.model} if args.model else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

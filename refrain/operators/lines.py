@@ -92,6 +92,19 @@ def assemble_verses(sentences: DataFrame, group: str = "sheet_id", row_number: s
     )
 
 
+def unite_lines(lines: DataFrame, group: str = "sheet_id", order: str = "line_no", line: str = "line",
+                out: str = "lyrics") -> DataFrame:
+    """One text per group: its lines in order, joined by line breaks, and their number ``n_lines``.
+
+    Equal deliveries of a line are combined before the only shuffle; null lines are left out, and a
+    group without any other line has a null text.
+    """
+    held = F.collect_set(F.when(F.col(line).isNotNull(), F.struct(F.col(order), F.col(line))))
+    return lines.groupBy(group).agg(F.array_sort(held).alias("_lines")).select(
+        group, F.size("_lines").cast("bigint").alias("n_lines"),
+        F.when(F.size("_lines") > 0, F.array_join(F.col("_lines").getField(line), "\n")).alias(out))
+
+
 def chunk_verses(line_words: str, sentences_in_verse: int = 4):
     """Cut an array of per-line word lists into verses of ``sentences_in_verse`` lines.
 

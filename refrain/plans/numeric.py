@@ -7,11 +7,13 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refrain.functions.text import GENRES, normalize_label
 from refrain.operators.corpus import split_by_key
 from refrain.operators.numeric import (
     centre_array,
     centres_of,
     cluster_profile,
+    cluster_shares,
     fit_elastic_net,
     fit_kmeans,
     linear_prediction,
@@ -147,6 +149,16 @@ def cluster_label_profile(spark: SparkSession, tables_dir: str, k: int = 8) -> D
     return cluster_profile(clustered_tracks(spark, tables_dir, k))
 
 
+def cluster_genre_mix(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """How far audio clusters agree with genres: tracks per cluster and genre of the recorded song."""
+    tracks = cluster_tracks(spark, tables_dir, k).select("track_id", "cluster").join(
+        read_table(spark, tables_dir, TRACKS).select("track_id", "song_id"), "track_id")
+    genre = normalize_label("genre")
+    songs = read_table(spark, tables_dir, "song_lyrics").groupBy("song_id").agg(
+        F.min(F.when(genre.isin(*GENRES), genre)).alias("genre"))
+    return cluster_shares(tracks, songs)
+
+
 # Reference SQL (DuckDB, tables as views by name) for the usability check of feature rows.
 READ_FEATURE_TABLE_SQL = (
     "SELECT track_id, features, label, CASE WHEN features IS NULL THEN 'null_features' "

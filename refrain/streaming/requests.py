@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refrain.functions.text import text_to_words
 from refrain.operators.classify import score_text
 from refrain.plans.training import MODEL_NAME, ensure_model
 from refrain.sources.models import load_pipeline
@@ -129,9 +130,12 @@ def score_request_folder(spark: SparkSession, source_dir: str, pattern: str, mod
     return spark.read.parquet(output_dir)
 
 
-def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the request table through the saved genre model into an output table."""
-    root = ensure_model(spark, tables_dir)
+def score_requests_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Stream the request table through a saved genre model into an output table.
+
+    ``model_dir`` is the folder that training wrote, by default that of the folder's own songs.
+    """
+    root = model_dir or ensure_model(spark, tables_dir)
     fp = fingerprint(spark, [table_path(tables_dir, REQUESTS), f"{root}/{MODEL_NAME}"])
     base = workspace(spark, "streams", "requests", fp)
     for attempt in range(3):
@@ -145,10 +149,47 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             time.sleep(5 * (attempt + 1))
 
 
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """``request_id, client, day, verdict``: ``invalid``, ``unscorable`` (no text or no words left) or ``fine``."""
+    words = F.coalesce(F.size(text_to_words("lyrics")), F.lit(0))
+    return parse_requests(requests).select(
+        "request_id", "client", utc_day("received_at").alias("day"),
+        F.when(F.col("status") == "invalid_body", "invalid").when(F.col("lyrics").isNull() | (words <= 0), "unscorable")
+        .otherwise("fine").alias("verdict"))
+
+
+def request_health(judged: DataFrame) -> DataFrame:
+    """Requests, replays, invalid bodies and unscorable texts per client and day; copies are one request."""
+    once = judged.groupBy("request_id", "client", "day", "verdict").agg(F.count("*").alias("n"))
+    return once.groupBy("client", "day").agg(
+        F.count("*").alias("n_requests"), F.sum(F.col("n") - 1).alias("n_replayed"),
+        F.count_if(F.col("verdict") == "invalid").alias("n_invalid"),
+        F.count_if(F.col("verdict") == "unscorable").alias("n_unscorable"))
+
+
+def request_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge requests as they arrive and count them per client and UTC day.
+
+    The stream keeps one small row per record and resumes from its checkpoint.  Counting reads those
+    rows, so a record may be any time late and no state has to be kept for it.
+    """
+    path = table_path(tables_dir, REQUESTS)
+    base = workspace(spark, "streams", "health", fingerprint(spark, [path]))
+    query = (judge_requests(request_stream(spark, *table_stream_source(spark, path), max_files_per_trigger=1000))
+             .writeStream.format("parquet").option("path", f"{base}/output")
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return request_health(spark.read.parquet(f"{base}/output"))
+
+
+def utc_day(instant: str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_genre_counts(scored: DataFrame) -> DataFrame:
     """Scored requests per (client, UTC day, predicted genre)."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    return scored.groupBy("client", day.alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
+    return scored.groupBy("client", utc_day("received_at").alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
 
 
 def predicted_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +217,7 @@ def predicted_genre_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     from refrain.plans.corpus import prepared
 
     scored = score_requests_stream(spark, tables_dir).filter(F.col("predicted_genre").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    per_day = scored.groupBy(day.alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
+    per_day = scored.groupBy(utc_day("received_at").alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
     totals = per_day.groupBy("day").agg(F.sum("n").alias("_day_total"))
     train = prepared(spark, tables_dir).filter(F.col("split") == "train")
     train_counts = {r["genre"]: r["n"] for r in train.groupBy("genre").agg(F.count(F.lit(1)).alias("n")).collect()}
