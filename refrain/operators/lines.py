@@ -23,36 +23,32 @@ def split_into_lines(df: DataFrame, text: str = "lyrics", keys: Sequence[str] =
     )
 
 
-def collapse_repeats(df: DataFrame) -> DataFrame:
-    """Keep one row of each group of identical rows (partial aggregation collapses copies early)."""
-    return df.dropDuplicates()
-
-
 # Order values per numbering bucket: a group larger than this is numbered in several tasks.
 NUMBERING_BUCKET = 1 << 14
 
 
 def number_lines(df: DataFrame, group: str = "sheet_id", order: str = "line_no", out: str = "row_number",
-                 bucket_size: int = NUMBERING_BUCKET) -> DataFrame:
+                 bucket_size: int = NUMBERING_BUCKET, copies: bool = False) -> DataFrame:
     """Number the rows of each group from 1 by ``order``, with no gaps.
 
     Rows are numbered inside buckets of ``bucket_size`` consecutive order values, and each
     bucket is offset by the row counts of the group's earlier buckets.  A group of any size is
-    thus spread over many tasks; the offsets come from a pre-aggregated count per bucket.
+    thus spread over many tasks; the offsets come from a count per bucket.  With ``copies``, rows
+    equal in ``group`` and ``order`` are copies, and one of them stays.
+
+    Only one shuffle carries whole rows: removal of copies, numbering and the join with the offsets
+    all use its partitions.  The key is a struct, in which nulls are equal.
     """
     bucket = F.coalesce(F.floor(F.col(order) / F.lit(bucket_size)), F.lit(-1))
-    rows = df.withColumn("_bucket", bucket)
-    counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col(group).alias("_g"), F.col("_bucket").alias("_b"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(group, "_bucket").orderBy(F.col(order).asc())
-    numbered = rows.withColumn("_local", F.row_number().over(local))
-    # Null-safe keys keep rows with a null group and add no null filter to one side only, so
-    # both sides share one scan and one shuffle of the input.
-    on = F.col(group).eqNullSafe(F.col("_g")) & F.col("_bucket").eqNullSafe(F.col("_b"))
-    return numbered.join(offsets, on).withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset", "_g", "_b")
+    rows = df.withColumn("_unit", F.struct(F.col(group).alias("g"), bucket.alias("b"))).repartition("_unit")
+    if copies:
+        rows = rows.dropDuplicates(["_unit", order])
+    before = Window.partitionBy("_unit.g").orderBy("_unit.b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_unit", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_unit").orderBy(F.col(order).asc()))
+    return rows.withColumn("_local", local).join(offsets, "_unit").withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_unit", "_local", "_offset")
 
 
 def verse_number(row_number: str = "row_number", sentences_in_verse: int = 4):

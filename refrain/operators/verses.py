@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.stemming import stem_words
 from refrain.functions.text import GENRES, has_word_character, in_domain, normalize_label, split_lines, text_to_words
-from refrain.operators.lines import chunk_verses, collapse_repeats, number_lines
+from refrain.operators.lines import chunk_verses, number_lines
 
 
 def document_verses(df: DataFrame, text: str = "lyrics", keys: Sequence[str] = ("row_id",),
@@ -44,12 +44,12 @@ def line_verses(df: DataFrame, text: str = "lyrics", keys: Sequence[str] = ("row
 
 def clean_line_feed(lines: DataFrame, group: str = "sheet_id", line: str = "line", label: str = "genre",
                     domain: Sequence[str] | None = GENRES) -> DataFrame:
-    """Collapse repeated deliveries and keep usable lines of a line-per-row feed.
+    """Keep usable lines of a line-per-row feed.
 
     A line is kept when it is non-null and holds an ASCII word character; with a ``domain``,
     its label must also be non-null and normalize into the domain.
     """
-    kept = collapse_repeats(lines).filter(F.col(line).isNotNull() & has_word_character(line))
+    kept = lines.filter(F.col(line).isNotNull() & has_word_character(line))
     if domain is not None:
         kept = kept.filter(F.col(label).isNotNull() & in_domain(normalize_label(label), domain))
     return kept
@@ -60,12 +60,12 @@ def feed_verses(lines: DataFrame, group: str = "sheet_id", order: str = "line_no
                 out: str = "verse") -> DataFrame:
     """Stemmed verses of a line-per-row feed: one row per (group, verse) with a word.
 
-    Kept lines are numbered per group without gaps; verse v holds row numbers 4v-3 to 4v and
+    Repeated deliveries count once.  Kept lines are numbered per group without gaps; verse v holds row numbers 4v-3 to 4v and
     takes the label of its first line.  Lines are stemmed before grouping, so the shuffle
     carries only word arrays.
     """
     kept = clean_line_feed(lines, group, line, label, domain)
-    numbered = number_lines(kept, group, order, "row_number")
+    numbered = number_lines(kept, group, order, "row_number", copies=True)
     words = numbered.select(
         group, "row_number", normalize_label(label).alias(label), text_to_words(line).alias("_words")
     )
