@@ -192,8 +192,36 @@ def test_near_lines(spark):
     near = [0, 1, 2, 3]  # each pair of these differs by one or two characters
     for i in near:
         assert (found[1, i]["n_links"], found[1, i]["keep_line_no"], found[1, i]["kept"]) == (3, 0, i == 0)
-    for i in (4, 5, 6, 7):
+    for i in (4, 7):
         assert (found[1, i]["n_links"], found[1, i]["kept"]) == (0, True)
+    for i in (5, 6):
+        assert (found[1, i]["n_links"], found[1, i]["keep_line_no"], found[1, i]["kept"]) == (1, 5, i == 5)
+
+
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_near_lines_of_every_length(spark, edits):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(6)
+    lines = {"", "a", "é", "ab", "日本"}
+    for size in range(1, 26):
+        line = "".join(rng.choices("abcdeé ", k=size))
+        lines.add(line)
+        for _ in range(6):
+            at, new = rng.randrange(size), rng.choice(["", "x", "yz"])
+            line = line[:at] + new + line[at + rng.randrange(2):]
+            lines.add(line)
+            size = max(1, len(line))
+    lines = sorted(lines)
+    near = [sum(distance(a, b) <= edits for b in lines) - 1 for a in lines]
+    found = near_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"), edits).collect()
+    assert {r["line_no"]: r["n_links"] for r in found} == dict(enumerate(near))
 
 
 def test_languages(spark):
