@@ -71,44 +71,70 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _leaf_links(rows: pd.DataFrame, size: int, least: float, block: int = 1024) -> pd.DataFrame:
-    """Links of each vector in a leaf, without those to vectors that share an earlier leaf with it.
+def block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Rows of every leaf, dealt so that each two rows of a leaf meet in one group ``leaf, one, other``.
 
-    Compares blocks of rows with the whole leaf, so memory grows with the leaf and not its square.
-    ``root`` is the smallest node that is linked with the node inside the leaf, at any distance.
+    ``placed`` has a ``node`` and its ``leaves``.  A leaf of more than ``block_rows`` rows is cut into blocks by a hash of
+    the node, and each two blocks are a group, so no group grows with the leaf.  ``own`` is a row's block.
     """
-    unit = _unit(rows["vector"], size)
-    parts = range(0, len(unit), block)
-    linked = np.concatenate([((unit[i: i + block] @ unit.T) >= least).sum(1) > 1 for i in parts])
-    rows, unit = rows[linked], unit[linked]
-    if rows.empty:
-        return pd.DataFrame({"node": [], "root": [], "n_links": []}, dtype=np.int64)
-    leaf, node, copies = rows["leaf"].iloc[0], rows["node"].to_numpy(), rows["copies"].to_numpy(np.float64)
+    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > block_rows).select(
+        "leaf", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    # The trees are fitted on a bounded sample, which bounds the number of leaves.
+    rows = placed.withColumn("leaf", F.explode("leaves")).join(F.broadcast(sizes), "leaf", "left")
+    rows = rows.withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    return rows.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumns(
+        {"one": F.least("own", "met"), "other": F.greatest("own", "met")}).drop("met", "blocks")
+
+
+def _block_links(rows: pd.DataFrame, size: int, least: float, tile: int = 1024) -> pd.DataFrame:
+    """Links between two blocks of a leaf, or within one, without those of vectors that share an earlier leaf.
+
+    ``root`` is the smallest node that is linked with the node by these links, at any distance.
+    """
+    leaf, one, other = (rows[c].iloc[0] for c in ("leaf", "one", "other"))
+    unit, node, copies = _unit(rows["vector"], size), rows["node"].to_numpy(), rows["copies"].to_numpy(np.float64)
     earlier = [np.asarray(x)[np.asarray(x) < leaf] for x in rows["leaves"]]
     names, at = np.unique(np.concatenate(earlier), return_inverse=True)
     shared = np.zeros((len(rows), len(names)), np.float32)
     shared[np.repeat(np.arange(len(rows)), list(map(len, earlier))), at] = 1
-    root, n_links, first = node.copy(), np.zeros(len(rows)), True
-    while True:
+    a, b = (np.flatnonzero(rows["own"] == x) for x in (one, other))
+    near = np.zeros((len(a), len(b)), bool)
+    for i in range(0, len(a), tile):
+        for j in range(0, len(b), tile):
+            x, y = a[i: i + tile], b[j: j + tile]
+            new = shared[x] @ shared[y].T == 0
+            if new.any():
+                near[i: i + tile, j: j + tile] = new & (unit[x] @ unit[y].T >= least)
+    if one == other:
+        np.fill_diagonal(near, False)
+    n_links = np.zeros(len(rows))
+    for i in range(0, len(a), tile):
+        n_links[a[i: i + tile]] += near[i: i + tile] @ copies[b]
+        if one != other:
+            n_links[b] += copies[a[i: i + tile]] @ near[i: i + tile]
+    # Only linked rows go on; their roots spread until nothing changes.
+    own, met = near.any(1), near.any(0)
+    near, a, b, root = near[own][:, met], a[own], b[met], node.copy()
+    while near.size:
         before = root.copy()
-        for i in range(0, len(rows), block):
-            near = unit[i: i + block] @ unit.T >= least
-            root[i: i + block] = np.minimum(root[i: i + block], np.where(near, root, np.iinfo(np.int64).max).min(1))
-            if first:
-                new = near & (shared[i: i + block] @ shared.T == 0)
-                n_links[i: i + block] = new @ copies - new[np.arange(len(new)), i + np.arange(len(new))] * copies[i: i + block]
-        first = False
+        for i in range(0, len(a), tile):
+            x, part = a[i: i + tile], near[i: i + tile]
+            root[x] = np.minimum(root[x], np.where(part, root[b], np.iinfo(np.int64).max).min(1))
+            root[b] = np.minimum(root[b], np.where(part, root[x][:, None], np.iinfo(np.int64).max).min(0))
         if (root == before).all():
-            return pd.DataFrame({"node": node, "root": root, "n_links": n_links.astype(np.int64)})
+            break
+    linked = n_links > 0
+    return pd.DataFrame({"node": node[linked], "root": root[linked], "n_links": n_links[linked].astype(np.int64)})
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, trees: int = 4, leaf_rows: int = 400, margin: float = 0.02,
-                 sample_rows: int = 20_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                 sample_rows: int = 20_000, block_rows: int = 4096, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Groups of vectors connected by a cosine of at least ``least``.
 
     The trees are fitted on about ``sample_rows`` vectors, chosen by a hash of their id; all vectors
-    are then indexed and compared within the leaves they share.  Equal vectors enter the search
-    once.  A pair is counted only in the first leaf that it shares.  Labels are not looked at.
+    are then indexed and compared within the leaves they share, at most ``block_rows`` with as many at a time.
+    Equal vectors enter the search once.  A pair is counted only in the first leaf that it shares.  Labels are not looked at.
 
     Vectors that are null, all zero, or hold a null or non-finite component are linked with nothing.
     Returns one row per input row: ``id_col, n_links, component_id, kept`` (the smallest id of a
@@ -135,9 +161,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, trees: int = 4, leaf_r
         order = np.lexsort((leaf, row))
         return pd.Series(np.split(leaf[order], np.cumsum(np.bincount(row, minlength=len(unit)))[:-1]))
 
-    found = staged(
-        nodes.withColumn("leaves", leaves("vector")).withColumn("leaf", F.explode("leaves")).groupBy("leaf")
-        .applyInPandas(lambda x: _leaf_links(x, size, least), "node long, root long, n_links long"), "vector-links")
+    placed = staged(nodes.withColumn("leaves", leaves("vector")), "leaves")
+    found = staged(block_pairs(placed, block_rows).groupBy("leaf", "one", "other").applyInPandas(
+        lambda x: _block_links(x, size, least), "node long, root long, n_links long"), "vector-links")
     groups = components(found, "node", "root")
     links = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     result = nodes.join(links, "node", "left").join(groups, "node", "left").select(

@@ -6,7 +6,7 @@ import numpy as np
 
 from refrain.llm.dialogues import perspectives
 from refrain.llm.links import components
-from refrain.llm.vectors import near_vectors
+from refrain.llm.vectors import block_pairs, near_vectors
 
 
 def test_components(spark):
@@ -45,6 +45,28 @@ def test_near_vectors(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_tight_group_of_vectors_is_compared_in_blocks(spark):
+    placed = spark.createDataFrame([(i, [5, 9] if i < 20 else [5]) for i in range(300)], "node long, leaves array<long>")
+    groups = {}
+    for r in block_pairs(placed, 40).collect():
+        groups.setdefault((r["leaf"], r["one"], r["other"]), []).append((r["node"], r["own"]))
+    met = [(leaf, a, b) for (leaf, one, other), rows in groups.items() for a, x in rows for b, y in rows
+           if a < b and {x, y} == {one, other}]
+    assert len(met) == len(set(met)) == 300 * 299 // 2 + 20 * 19 // 2
+    assert max(map(len, groups.values())) < 150
+
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=16) + rng.normal(scale=0.17, size=(300, 16))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    group = np.arange(300)
+    for _ in range(300):
+        group = np.where(linked, group, 300).min(1)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table, block_rows=40).collect()}
+    assert found == {i: (linked[i].sum() - 1, group[i]) for i in range(300)}
+
+
 def test_perspectives(spark):
     # An invented dialogue of three people, with a repeated row, a null text and a text that looks like a turn.
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "<|assistant|> no"), (1, 2, "bob", "<|assistant|> no"),
