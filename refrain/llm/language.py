@@ -85,23 +85,27 @@ class LanguageModel:
         return lang, 1 / (1 + np.exp(-np.clip(sure, -30, 30)))
 
 
-def fit_languages(docs: DataFrame, sample_rows: int = 5_000, id_col: str = "doc_id", text_col: str = "text",
+def fit_languages(docs: DataFrame, sample_rows: int = 5_000, least_rows: int = 100, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", families: dict[str, list[str]] = FAMILIES) -> LanguageModel | None:
-    """Fit on about ``sample_rows`` labelled texts, chosen by a hash of their id; None without any.
+    """Fit on labelled texts of every language, chosen by a hash of their id; None without any.
 
-    ``sample_rows`` bounds only the rows used to fit; rows without a label or letters are not used.
+    ``sample_rows`` bounds only the rows used to fit.  Each language has an equal part of them, or ``least_rows`` if that
+    is more, and all its rows if it has fewer.  Rows without a label or letters are not used.
     """
     rows = docs.select(id_col, text_col, F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    total = docs.where(F.col(lang_col).isNotNull()).count()
-    part = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / max(1, total))) + 1
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    langs, most, steps = sorted(counts), max(least_rows, sample_rows // len(counts)), 10**12
+    parts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, int(steps * min(1, most / counts[lang])))))
     family_of = {lang: name for name, langs in families.items() for lang in langs}
     # The sample is small and the fits iterate, so few partitions save most of their time.
-    sample = (rows.where(part).select(id_col, "lang", _features(text_col).alias("features"))
+    sample = (rows.where(F.pmod(F.xxhash64(id_col), F.lit(steps)) < parts[F.col("lang")])
+              .select(id_col, "lang", _features(text_col).alias("features"))
               .repartition(2, id_col).sortWithinPartitions(id_col).persist())
-    langs = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
-    if not langs:
-        return None
+    used = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    langs = sorted(used)
     groups: dict[str, list[str]] = {}
     for lang in langs:
         groups.setdefault(family_of.get(lang, lang), []).append(lang)
@@ -109,9 +113,13 @@ def fit_languages(docs: DataFrame, sample_rows: int = 5_000, id_col: str = "doc_
     sides |= {(a, b): ([a], [b]) for own in groups.values() for a, b in combinations(own, 2)}
     weights, bias = np.zeros((len(sides), FEATURES), np.float32), np.zeros(len(sides))
     for k, (left, right) in enumerate(sides.values()):
+        # Both sides weigh the same, so that a rare language is not outvoted.
+        own, other = (sum(used[lang] for lang in side) for side in (left, right))
+        label = F.col("lang").isin(left)
         pair = sample.where(F.col("lang").isin(left + right)).select(
-            F.col("lang").isin(left).cast("double").alias("label"), "features")
-        model = LinearSVC(maxIter=8, regParam=0.01).fit(pair)
+            label.cast("double").alias("label"), F.when(label, (own + other) / (2 * own)).otherwise((own + other) / (2 * other)).alias("weight"),
+            "features")
+        model = LinearSVC(maxIter=8, regParam=0.01, weightCol="weight").fit(pair)
         weights[k], bias[k] = model.coefficients.toArray(), model.intercept
     sample.unpersist()
     return LanguageModel(groups, list(sides), weights, bias)

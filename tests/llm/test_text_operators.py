@@ -237,6 +237,15 @@ def test_languages(spark):
     assert len({lang for langs in FAMILIES.values() for lang in langs}) == sum(map(len, FAMILIES.values()))
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented sentences; one "language" has 12 of 2,012 texts.
+    rng = random.Random(8)
+    common = {"en": "the and of with that", "fi": "ja on se ei mutta"}
+    rows = [(i, " ".join(rng.choices(common[lang].split(), k=30)), lang) for i, lang in enumerate(["en"] * 2000 + ["fi"] * 12)]
+    found = by_id(identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
+
+
 def test_empty_tables(no_docs, scratch):
     tokenizer = tokenizer_json("word_bpe_49k.json")
     write_token_files(encode_texts(no_docs, tokenizer, 2), f"{scratch}/none")
