@@ -22,6 +22,8 @@ from refrain.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
     model = fit_languages(docs.where(~held_out()))
+    if model is None:  # no text has a language label to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language(model, F.col("text"))["lang_pred"] != UNKNOWN)
 
 

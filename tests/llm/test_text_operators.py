@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import identify_language
 from refrain.llm.exact import exact_groups
 from refrain.llm.fingerprints import BkTree, near_copies
 from refrain.llm.language import FAMILIES, UNKNOWN, identify_languages
@@ -246,6 +247,12 @@ def test_rare_languages_are_learned(spark):
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(1, "the and of", None), (2, None, None), (3, "12 34 !", None), (4, "日本", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in identify_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_empty_tables(no_docs, scratch):
     tokenizer = tokenizer_json("word_bpe_49k.json")
     write_token_files(encode_texts(no_docs, tokenizer, 2), f"{scratch}/none")
