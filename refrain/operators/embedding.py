@@ -1,8 +1,9 @@
-"""Skip-gram word vectors and verse embeddings ."""
+"""Skip-gram word vectors and verse embeddings."""
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -104,16 +105,41 @@ def _sums(vector: Column, size: int) -> list[Column]:
     return [F.sum(F.get(vector, F.lit(i))).alias(f"_{i}") for i in range(size)]
 
 
-def average_vectors(verses: DataFrame, vectors: DataFrame, vector_size: int) -> DataFrame:
-    """``row_id, verse_id, features``: the mean vector of each verse's words.
+#: Vocabularies up to this size are sent to every task.
+BROADCAST_BYTES = 64 << 20
 
-    Words without a vector add zero but count in the divisor.  Words are counted per verse before
-    the join, which Spark plans by the size of the vocabulary.
+
+def average_vectors(verses: DataFrame, vectors: DataFrame, vector_size: int, carry: Sequence[str] = (),
+                    broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``row_id, verse_id, *carry, features``: the mean vector of each verse's words.
+
+    Words without a vector add zero but count in the divisor.  A vocabulary of at most ``broadcast_bytes`` is sent to the
+    tasks, which then embed each verse where it is.  A larger one is joined with the counted words of each verse.
     """
-    words = (verses.select("row_id", "verse_id", F.size("verse").alias("length"), F.explode_outer("verse").alias("word"))
-             .groupBy("row_id", "verse_id", "length", "word").agg(F.count(F.lit(1)).alias("times")))
+    keys = ["row_id", "verse_id", *carry]
+    if vectors.count() * vector_size * 8 <= broadcast_bytes:
+        return verses.select(*keys, _embedding(vectors, vector_size)("verse").alias("features"))
+    words = (verses.select(*keys, F.size("verse").alias("length"), F.explode_outer("verse").alias("word"))
+             .groupBy(*keys, "length", "word").agg(F.count(F.lit(1)).alias("times")))
     known = words.join(vectors, "word", "left")
-    sums = known.groupBy("row_id", "verse_id", "length").agg(
+    sums = known.groupBy(*keys, "length").agg(
         *(F.sum(F.col("times") * F.get("vector", F.lit(i))).alias(f"_{i}") for i in range(vector_size)))
-    return sums.select("row_id", "verse_id", F.array(
+    return sums.select(*keys, F.array(
         *(F.coalesce(F.try_divide(f"_{i}", "length"), F.lit(0.0)) for i in range(vector_size))).alias("features"))
+
+
+def _embedding(vectors: DataFrame, size: int):
+    """A column function from word lists to mean vectors, over a small vocabulary sent to the tasks."""
+    rows = vectors.collect()
+    table = np.zeros((len(rows) + 1, size))  # the last row is for words without a vector
+    for i, row in enumerate(rows):
+        table[i] = row["vector"]
+    sent = vectors.sparkSession.sparkContext.broadcast(({row["word"]: i for i, row in enumerate(rows)}, table))
+
+    @F.pandas_udf("array<double>")
+    def embed(verses: pd.Series) -> pd.Series:
+        places, table = sent.value
+        unknown = len(table) - 1
+        return pd.Series([table[[places.get(w, unknown) for w in verse]].mean(0) if len(verse) else table[unknown] for verse in verses])
+
+    return embed

@@ -12,12 +12,13 @@ metrics are written beside it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import array_to_vector
@@ -44,7 +45,8 @@ class TrainingConfig:
     """Parameters of a training run; the defaults are the classifier's documented grid.
 
     ``fit_rows`` bounds the labelled corpus rows that a classifier is fitted on; counts and tests
-    cover all rows.  ``parallelism`` fits run at once, each with a vocabulary on the driver.
+    cover all rows.  ``parallelism`` fits run at once, each with the vocabulary of at most ``fit_rows`` rows on the
+    driver.  A classifier learns from ``rows_per_task`` verses in each task.
     """
 
     unit: str = "document"
@@ -56,7 +58,8 @@ class TrainingConfig:
     seed: int = 42
     min_count: int = 1
     fit_rows: int = 1_000_000
-    parallelism: int = 3
+    parallelism: int = 9
+    rows_per_task: int = 50_000
 
 
 def training_examples(corpus: DataFrame, cfg: TrainingConfig) -> DataFrame:
@@ -81,56 +84,104 @@ def fitting_rows(train: DataFrame, n_rows: int, cfg: TrainingConfig) -> DataFram
     return train.filter(chosen).repartition(1).sortWithinPartitions("row_id", "verse_id")
 
 
-def _evaluator() -> MulticlassClassificationEvaluator:
-    return MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
+def at_once(spark: SparkSession, cfg: TrainingConfig, work: Callable, tasks: Sequence) -> list:
+    """Results of ``work`` for every task, with up to ``parallelism`` of them running as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), tasks))
+
 
+def fit_models(verses: DataFrame, vector_size: int, classifiers: Mapping[str, Estimator], cfg: TrainingConfig) -> dict[str, PipelineModel]:
+    """Word vectors learned from ``verses`` (see :func:`fitting_rows`), and every classifier fitted on the verses they embed.
+
+    A classifier is any Spark ML estimator that reads ``features`` and ``label`` and adds ``prediction``.
+    """
+    words = word2vec(vector_size, seed=cfg.seed, minCount=cfg.min_count).fit(verses)
+    features = words.transform(verses)
+    tasks = -(-verses.count() // cfg.rows_per_task)
+    if tasks > 1:
+        features = features.repartition(tasks, "row_id").sortWithinPartitions("row_id", "verse_id")
+    features = features.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: PipelineModel([words, classifier.copy().fit(features)]) for name, classifier in classifiers.items()}
+    finally:
+        features.unpersist()
+
+
+def accuracy(model: PipelineModel, verses: DataFrame) -> float | None:
+    """Share of the verses whose label the model predicts; null without a verse."""
+    return model.transform(verses).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+
+def fold_accuracies(fit_on: DataFrame, train: DataFrame, candidates: Sequence[tuple[int, Mapping[str, Estimator]]],
+                    cfg: TrainingConfig) -> list[list[dict[str, float | None]]]:
+    """Accuracy per candidate, fold and classifier name.
+
+    A candidate is a vector size with the classifiers that share its word vectors.  Each is fitted on the rows
+    of ``fit_on`` outside a fold and scored on all rows of ``train`` inside it.
+    """
+    def fit_and_score(task: tuple[int, int]) -> dict[str, float | None]:
+        (size, classifiers), fold = candidates[task[0]], task[1]
+        models = fit_models(fit_on.filter(F.col("fold") != fold), size, classifiers, cfg)
+        return {name: accuracy(model, train.filter(F.col("fold") == fold)) for name, model in models.items()}
 
-def cross_validate(train: DataFrame, cfg: TrainingConfig):
+    tasks = [(i, fold) for i in range(len(candidates)) for fold in range(cfg.num_folds)]
+    found = at_once(train.sparkSession, cfg, fit_and_score, tasks)
+    return [found[i * cfg.num_folds: (i + 1) * cfg.num_folds] for i in range(len(candidates))]
+
+
+def mean_accuracy(folds: Sequence[float | None]) -> float:
+    """Mean over the folds that hold a verse; 0 when none does."""
+    scored = [a for a in folds if a is not None]
+    return float(np.mean(scored)) if scored else 0.0
+
+
+def cross_validate(fit_on: DataFrame, train: DataFrame, cfg: TrainingConfig, estimator: Estimator | None = None):
     """k-fold search over vector sizes by mean held-out verse accuracy, then a refit.
 
-    Every (fold, grid point) fit is independent, so ``parallelism`` of them run at once as
-    concurrent Spark jobs; folds come from the ``fold`` column.
-    Returns a ``CrossValidatorModel`` (best pipeline refitted on all rows, mean and standard
+    Models are fitted on ``fit_on``, a bounded part of ``train``; every verse of ``train`` is scored in its fold.  ``estimator``
+    is the classifier, by default logistic regression.
+    Returns a ``CrossValidatorModel`` (best pipeline refitted on all folds, mean and standard
     deviation per grid point), the grid rows, the best index and the per-fold accuracies.
     """
+    classifier = estimator or logistic_regression(cfg.reg_param, cfg.max_iter)
+    found = fold_accuracies(fit_on, train, [(size, {"": classifier}) for size in cfg.vector_sizes], cfg)
+    scores = [[fold[""] for fold in folds] for folds in found]
+    means = [mean_accuracy(folds) for folds in scores]
+    stds = [float(np.std([a for a in folds if a is not None] or [0.0])) for folds in scores]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    refitted = fit_models(fit_on, cfg.vector_sizes[best], {"": classifier}, cfg)[""]
     w2v = word2vec(cfg.vector_sizes[0], seed=cfg.seed, minCount=cfg.min_count)
-    lr = logistic_regression(cfg.reg_param, cfg.max_iter)
-    pipeline = Pipeline(stages=[w2v, lr])
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
-    evaluator = _evaluator()
-    tasks = [(fold, i) for fold in range(cfg.num_folds) for i in range(len(grid))]
-
-    def fit_and_score(task):
-        fold, i = task
-        model = pipeline.fit(train.filter(F.col("fold") != fold), grid[i])
-        return fold, i, evaluator.evaluate(model.transform(train.filter(F.col("fold") == fold)))
-
-    with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
-        scores = list(pool.map(inheritable_thread_target(train.sparkSession)(fit_and_score), tasks))
-    per_grid = [[acc for _, i, acc in sorted(scores) if i == g] for g in range(len(grid))]
-    means = [float(np.mean(a)) for a in per_grid]
-    stds = [float(np.std(a)) for a in per_grid]
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    tuned = CrossValidatorModel(pipeline.fit(train, grid[best]), avgMetrics=means, stdMetrics=stds)
-    for param, value in ((tuned.estimator, pipeline), (tuned.estimatorParamMaps, grid), (tuned.evaluator, evaluator),
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
+    tuned = CrossValidatorModel(refitted, avgMetrics=means, stdMetrics=stds)
+    for param, value in ((tuned.estimator, Pipeline(stages=[w2v, classifier])), (tuned.estimatorParamMaps, grid), (tuned.evaluator, evaluator),
                          (tuned.numFolds, cfg.num_folds), (tuned.foldCol, "fold"), (tuned.seed, cfg.seed)):
         tuned.set(param, value)
     rows = [
         (i, cfg.sentences_in_verse, int(cfg.vector_sizes[i]), float(cfg.reg_param), int(cfg.max_iter), means[i], i == best)
         for i in range(len(means))
     ]
-    folds = [(i, int(cfg.vector_sizes[i]), fold, float(acc)) for fold, i, acc in sorted(scores)]
+    folds = [(i, int(cfg.vector_sizes[i]), fold, acc) for i, folds in enumerate(scores) for fold, acc in enumerate(folds)]
     return tuned, rows, best, folds
 
 
+def labelled_pipeline(model: PipelineModel, labels: list[str], text_col: str = "lyrics") -> PipelineModel:
+    """A verse model between the text stage and the stage that carries the label list, ready to be saved and to score texts."""
+    return PipelineModel(stages=[LyricsToVerse(inputCol=text_col, outputCol="verse"), *model.stages,
+                                 IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)])
+
+
 GRID_SCHEMA = ("grid_index int, sentences_in_verse int, vector_size int, reg_param double, max_iter int, "
                "mean_accuracy double, is_best boolean")
 
 
 def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str], model_root: str,
-                     cfg: TrainingConfig = TrainingConfig(), score_first: DataFrame | None = None) -> DataFrame:
+                     cfg: TrainingConfig = TrainingConfig(), score_first: DataFrame | None = None,
+                     estimator: Estimator | None = None) -> DataFrame:
     """Tune, test and save a genre model; returns its one-row metrics table.
 
+    ``estimator`` replaces the logistic regression at the end of the pipeline by the caller's own classifier.
+
     ``score_first`` (``row_id`` and the text column) is scored by the fitted model before it is
     saved, and written to ``<model_root>/first_scores``, to compare a reloaded model with.
 
@@ -147,15 +198,10 @@ def train_classifier(spark: SparkSession, corpus: DataFrame, labels: list[str],
             raise EmptyTrainingSet("no training verse to fit")
         corpus_sides = {r["split"]: r["n"] for r in corpus.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         fit_on = fitting_rows(train, corpus_sides["train"], cfg).persist(StorageLevel.MEMORY_AND_DISK)
-        cv_model, grid_rows, best, fold_rows = cross_validate(fit_on, cfg)
+        cv_model, grid_rows, best, fold_rows = cross_validate(fit_on, train, cfg, estimator)
         fit_on.unpersist()
         best_model: PipelineModel = cv_model.bestModel
-        text_col = "lyrics" if cfg.unit == "document" else "line"
-        full = PipelineModel(stages=[
-            LyricsToVerse(inputCol=text_col, outputCol="verse"),
-            *best_model.stages,
-            IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
-        ])
+        full = labelled_pipeline(best_model, labels, "lyrics" if cfg.unit == "document" else "line")
         if score_first is not None:
             write_table(score_text(full, score_first, ["row_id"]), f"{model_root}/{FIRST_SCORES}")
         save_model(full, f"{model_root}/{MODEL_NAME}")
@@ -283,10 +329,9 @@ def embed_verses(spark: SparkSession, tables_dir: str, vector_size: int = 100) -
 def fit_genre_logreg(spark: SparkSession, tables_dir: str, vector_size: int = 100) -> DataFrame:
     """Logistic regression on embedded training verses: one row of coefficients per class."""
     cfg = TrainingConfig()
-    train = training_examples(prepared(spark, tables_dir), cfg).filter(F.col("split") == "train")
-    labels = train.select("row_id", "verse_id", "label")
-    embedded = average_vectors(train, word_vector_table(spark, tables_dir, vector_size, cfg), vector_size)
-    rows = fitting_rows(embedded.join(labels, ["row_id", "verse_id"]), labels.count(), cfg)
+    corpus = prepared(spark, tables_dir).filter(F.col("split") == "train")
+    embedded = average_vectors(training_examples(corpus, cfg), word_vector_table(spark, tables_dir, vector_size, cfg), vector_size, ["label"])
+    rows = fitting_rows(embedded, corpus.count(), cfg)
     features = rows.select(array_to_vector("features").alias("features"), "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = logistic_regression(cfg.reg_param, cfg.max_iter).fit(features)

@@ -1,14 +1,14 @@
 """Training and scoring on a small made-up corpus whose genres use separate vocabularies."""
 
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.sql import functions as F
 
 from refrain.operators.classify import score_text
 from refrain.operators.embedding import average_vectors, learn_vectors
 from refrain.plans.scoring import compare_scores
-from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, training_examples
+from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, fold_accuracies, training_examples
 from refrain.sources.models import load_pipeline, model_labels
 
 from tests.corpus import made_up_corpus as _corpus
@@ -100,8 +100,9 @@ def test_word_vectors_repeat_over_several_shards(spark):
 def test_average_vectors(spark):
     verses = spark.createDataFrame([(1, 0, ["a", "a", "b", "x"]), (2, 0, ["x"]), (3, 0, [])], "row_id long, verse_id int, verse array<string>")
     vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, 0.0])], "word string, vector array<double>")
-    found = {r["row_id"]: r["features"] for r in average_vectors(verses, vectors, 2).collect()}
-    assert found == {1: [1.5, 1.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
+    for limit in (0, 1000):
+        found = {r["row_id"]: r["features"] for r in average_vectors(verses, vectors, 2, broadcast_bytes=limit).collect()}
+        assert found == {1: [1.5, 1.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
 
 
 def test_fold_accuracies_average_to_the_grid_means(spark, trained):
@@ -133,3 +134,23 @@ def test_a_changed_model_does_not_score_like_before(spark, trained):
     names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=model_labels(model)[1:] + model_labels(model)[:1])
     changed = PipelineModel(stages=[*model.stages[:-1], names])
     assert not any(r["same_as_before"] for r in compare_scores(changed, corpus, before).collect())
+
+
+def test_every_held_out_verse_is_scored_when_the_fit_is_bounded(spark):
+    corpus, _ = _corpus(spark, 240)
+    cfg = TrainingConfig(vector_sizes=(6,), fit_rows=60, rows_per_task=20)
+    train = training_examples(corpus, cfg).filter("split = 'train'").persist()
+    fit_on = fitting_rows(train, train.count(), cfg).persist()
+    scored = []
+
+    class Counting(Estimator):
+        """Predicts one class, and notes how many verses it learns from."""
+
+        def _fit(self, dataset):
+            scored.append(dataset.count())
+            return SQLTransformer(statement="SELECT *, 0.0 AS prediction FROM __THIS__")
+
+    found = fold_accuracies(fit_on, train, [(6, {"one": Counting()})], cfg)[0]
+    per_fold = {r["fold"]: r["share"] for r in train.groupBy("fold").agg(F.avg((F.col("label") == 0).cast("double")).alias("share")).collect()}
+    assert [f["one"] for f in found] == [pytest.approx(per_fold[i]) for i in range(3)]
+    assert sum(scored) == 2 * fit_on.count() < train.count()
