@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.functions.labels import decode_index, labels_array, probability_map
@@ -56,6 +56,28 @@ def score_text(model: PipelineModel, df: DataFrame, keep: Sequence[str], verse:
     return _scored(model, df, verse).select(*keep, "predicted_genre", "probabilities")
 
 
+def probability_of(name: str | Column, probabilities: str = "probabilities") -> Column:
+    """A name's entry in a probability map; 0 when it has none."""
+    return F.coalesce(F.try_element_at(probabilities, F.lit(name) if isinstance(name, str) else name), F.lit(0.0))
+
+
+def suggest_labels(scored: DataFrame, label: str = "genre", tolerance: float = 1e-9) -> DataFrame:
+    """Add ``suggested_genre``: the label that a row's probabilities speak for, where it is not the given one.
+
+    A label stands to reason for a row when it is at least as probable there as it is, on average, for the rows that carry it.
+    Of these the most probable counts, the first name on ties.  ``scored`` is read twice, so it should be a table.
+    """
+    own = probability_of(F.col(label))
+    # One row per label name, so the list is bounded by the label domain.
+    least = {r[label]: r["p"] for r in scored.groupBy(label).agg(F.avg(own).alias("p")).collect()}
+    options = [F.when(probability_of(name) >= least[name] - tolerance, F.struct(probability_of(name).alias("p"), F.lit(-i).alias("at"), F.lit(name).alias("name")))
+               for i, name in enumerate(sorted(least))]
+    if not options:
+        return scored.withColumn("suggested_genre", F.lit(None).cast("string"))
+    best = F.array_max(F.array(*options))["name"]
+    return scored.withColumn("suggested_genre", F.when(best != F.col(label), best))
+
+
 def accuracy_summary(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Verses, correct verses, accuracy and the largest single-label share, in one aggregation."""
     per_label = scored.groupBy(label).agg(

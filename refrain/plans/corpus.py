@@ -118,6 +118,16 @@ def prepared(spark: SparkSession, tables_dir: str, check_train: bool = True) ->
     return with_label(rows, labels).select("row_id", "song_id", "lyrics", "genre", "label", "split")
 
 
+def kept_songs(spark: SparkSession, tables_dir: str, *columns: str, copies: bool = False) -> DataFrame:
+    """``song_id, lyrics, genre, label`` and further columns of the songs that preparation keeps, without its split.
+
+    Rows with an equal song id are copies and count once, unless ``copies`` asks for all of them.
+    """
+    raw = read_table(spark, tables_dir, LYRICS).filter(rejection_reason("lyrics", "genre").isNull())
+    rows = raw.select("song_id", "lyrics", normalize_label("genre").alias("genre"), *columns)
+    return with_label(rows if copies else rows.dropDuplicates(["song_id"]), corpus_labels(spark, tables_dir))
+
+
 def corpus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row with its persisted id and unchanged text: ``row_id, song_id, lyrics``."""
     location = prepared_corpus_table(spark, tables_dir)

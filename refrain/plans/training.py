@@ -58,7 +58,7 @@ class TrainingConfig:
     seed: int = 42
     min_count: int = 1
     fit_rows: int = 1_000_000
-    parallelism: int = 9
+    parallelism: int = 12
     rows_per_task: int = 50_000
 
 
@@ -112,21 +112,24 @@ def accuracy(model: PipelineModel, verses: DataFrame) -> float | None:
     return model.transform(verses).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
 
-def fold_accuracies(fit_on: DataFrame, train: DataFrame, candidates: Sequence[tuple[int, Mapping[str, Estimator]]],
-                    cfg: TrainingConfig) -> list[list[dict[str, float | None]]]:
-    """Accuracy per candidate, fold and classifier name.
+def validate(fit_on: DataFrame, train: DataFrame, candidates: Sequence[tuple[int, Mapping[str, Estimator]]],
+             cfg: TrainingConfig) -> list[tuple[list[dict[str, float | None]], dict[str, PipelineModel]]]:
+    """Per candidate: the accuracy of each classifier on each fold, and the classifiers refitted on all folds.
 
     A candidate is a vector size with the classifiers that share its word vectors.  Each is fitted on the rows
-    of ``fit_on`` outside a fold and scored on all rows of ``train`` inside it.
+    of ``fit_on`` outside a fold and scored on all rows of ``train`` inside it.  Word vectors are learned by one task a fit, so
+    all candidates are refitted beside the folds instead of the best one after them.
     """
-    def fit_and_score(task: tuple[int, int]) -> dict[str, float | None]:
+    def fit(task: tuple[int, int]) -> dict:
         (size, classifiers), fold = candidates[task[0]], task[1]
+        if fold == cfg.num_folds:
+            return fit_models(fit_on, size, classifiers, cfg)
         models = fit_models(fit_on.filter(F.col("fold") != fold), size, classifiers, cfg)
         return {name: accuracy(model, train.filter(F.col("fold") == fold)) for name, model in models.items()}
 
-    tasks = [(i, fold) for i in range(len(candidates)) for fold in range(cfg.num_folds)]
-    found = at_once(train.sparkSession, cfg, fit_and_score, tasks)
-    return [found[i * cfg.num_folds: (i + 1) * cfg.num_folds] for i in range(len(candidates))]
+    each = cfg.num_folds + 1
+    found = at_once(train.sparkSession, cfg, fit, [(i, fold) for i in range(len(candidates)) for fold in range(each)])
+    return [(found[i * each: (i + 1) * each - 1], found[(i + 1) * each - 1]) for i in range(len(candidates))]
 
 
 def mean_accuracy(folds: Sequence[float | None]) -> float:
@@ -144,16 +147,15 @@ def cross_validate(fit_on: DataFrame, train: DataFrame, cfg: TrainingConfig, est
     deviation per grid point), the grid rows, the best index and the per-fold accuracies.
     """
     classifier = estimator or logistic_regression(cfg.reg_param, cfg.max_iter)
-    found = fold_accuracies(fit_on, train, [(size, {"": classifier}) for size in cfg.vector_sizes], cfg)
-    scores = [[fold[""] for fold in folds] for folds in found]
+    found = validate(fit_on, train, [(size, {"": classifier}) for size in cfg.vector_sizes], cfg)
+    scores = [[fold[""] for fold in folds] for folds, _ in found]
     means = [mean_accuracy(folds) for folds in scores]
     stds = [float(np.std([a for a in folds if a is not None] or [0.0])) for folds in scores]
     best = max(range(len(means)), key=lambda i: (means[i], -i))
-    refitted = fit_models(fit_on, cfg.vector_sizes[best], {"": classifier}, cfg)[""]
     w2v = word2vec(cfg.vector_sizes[0], seed=cfg.seed, minCount=cfg.min_count)
     grid = ParamGridBuilder().addGrid(w2v.vectorSize, list(cfg.vector_sizes)).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
-    tuned = CrossValidatorModel(refitted, avgMetrics=means, stdMetrics=stds)
+    tuned = CrossValidatorModel(found[best][1][""], avgMetrics=means, stdMetrics=stds)
     for param, value in ((tuned.estimator, Pipeline(stages=[w2v, classifier])), (tuned.estimatorParamMaps, grid), (tuned.evaluator, evaluator),
                          (tuned.numFolds, cfg.num_folds), (tuned.foldCol, "fold"), (tuned.seed, cfg.seed)):
         tuned.set(param, value)

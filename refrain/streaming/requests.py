@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refrain.functions.dates import utc_day
 from refrain.functions.text import text_to_words
 from refrain.operators.classify import score_text
 from refrain.plans.training import MODEL_NAME, ensure_model
@@ -182,11 +183,6 @@ def request_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_health(spark.read.parquet(f"{base}/output"))
 
 
-def utc_day(instant: str) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_genre_counts(scored: DataFrame) -> DataFrame:
     """Scored requests per (client, UTC day, predicted genre)."""
     return scored.groupBy("client", utc_day("received_at").alias("day"), "predicted_genre").agg(F.count(F.lit(1)).alias("n"))

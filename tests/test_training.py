@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refrain.operators.classify import score_text
 from refrain.operators.embedding import average_vectors, learn_vectors
 from refrain.plans.scoring import compare_scores
-from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, fold_accuracies, training_examples
+from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, training_examples, validate
 from refrain.sources.models import load_pipeline, model_labels
 
 from tests.corpus import made_up_corpus as _corpus
@@ -150,7 +150,7 @@ def test_every_held_out_verse_is_scored_when_the_fit_is_bounded(spark):
             scored.append(dataset.count())
             return SQLTransformer(statement="SELECT *, 0.0 AS prediction FROM __THIS__")
 
-    found = fold_accuracies(fit_on, train, [(6, {"one": Counting()})], cfg)[0]
+    found = validate(fit_on, train, [(6, {"one": Counting()})], cfg)[0][0]
     per_fold = {r["fold"]: r["share"] for r in train.groupBy("fold").agg(F.avg((F.col("label") == 0).cast("double")).alias("share")).collect()}
     assert [f["one"] for f in found] == [pytest.approx(per_fold[i]) for i in range(3)]
-    assert sum(scored) == 2 * fit_on.count() < train.count()
+    assert sum(scored) == 3 * fit_on.count() and fit_on.count() < train.count()
