@@ -51,7 +51,8 @@ def corpus_location(spark: SparkSession, tables_dir: str, domain: Sequence[str]
 def build_corpus_table(spark: SparkSession, raw: DataFrame, location: str, domain: Sequence[str] = GENRES,
                        weights: Sequence[float] = TRAIN_TEST, seed: int = SEED) -> None:
     """Write ``rows`` (every raw row with id, normalized genre, reason and split) and ``labels``."""
-    keyed = spread(assign_row_ids(raw.select("song_id", "lyrics", "genre")))
+    song_id = F.col("song_id") if "song_id" in raw.columns else F.lit(None).cast("bigint")
+    keyed = spread(assign_row_ids(raw.select(song_id.alias("song_id"), "lyrics", "genre")))
     reason = rejection_reason("lyrics", "genre", domain)
     rows = keyed.select(
         "row_id", "song_id", "lyrics", normalize_label("genre").alias("genre"), reason.alias("reason")
@@ -108,14 +109,17 @@ def label_list(spark: SparkSession, location: str) -> list[str]:
     return list(_summary(spark, location)[0])
 
 
-def prepared(spark: SparkSession, tables_dir: str, check_train: bool = True) -> DataFrame:
-    """Kept rows: ``row_id, song_id, lyrics, genre, label, split``; fails on an empty train side."""
-    location = prepared_corpus_table(spark, tables_dir)
+def read_corpus_table(spark: SparkSession, location: str, check_train: bool = True) -> DataFrame:
+    """Kept rows of a published corpus table; fails on an empty train side unless told not to check."""
     rows = spark.read.parquet(f"{location}/rows").filter(F.col("split").isin("train", "test"))
     if check_train and _summary(spark, location)[1] == 0:
         raise EmptyTrainingSet("corpus preparation left no training row")
-    labels = label_list(spark, location)
-    return with_label(rows, labels).select("row_id", "song_id", "lyrics", "genre", "label", "split")
+    return with_label(rows, label_list(spark, location)).select("row_id", "song_id", "lyrics", "genre", "label", "split")
+
+
+def prepared(spark: SparkSession, tables_dir: str, check_train: bool = True) -> DataFrame:
+    """Kept rows: ``row_id, song_id, lyrics, genre, label, split``; fails on an empty train side."""
+    return read_corpus_table(spark, prepared_corpus_table(spark, tables_dir), check_train)
 
 
 def kept_songs(spark: SparkSession, tables_dir: str, *columns: str, copies: bool = False) -> DataFrame:

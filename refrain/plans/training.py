@@ -27,11 +27,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.functions.hashing import fold_of
+from refrain.functions.labels import labels_array
 from refrain.operators.classify import accuracy_summary, coefficient_table, confusion_counts, logistic_regression, score_text
 from refrain.operators.embedding import average_vectors, learn_vectors, word2vec
 from refrain.operators.transformers import LyricsToVerse
 from refrain.operators.verses import document_verses, line_verses
-from refrain.plans.corpus import LYRICS, EmptyTrainingSet, corpus_labels, corpus_rows, prepared
+from refrain.plans.corpus import (
+    LYRICS,
+    EmptyTrainingSet,
+    build_corpus_table,
+    corpus_labels,
+    corpus_rows,
+    label_list,
+    prepared,
+    read_corpus_table,
+)
+from refrain.sources.csv import read_text_csv
 from refrain.sources.models import load_pipeline, save_model
 from refrain.sources.tables import fingerprint, publish, table_path, workspace, write_table
 
@@ -252,6 +263,25 @@ def train_genre_classifier(spark: SparkSession, tables_dir: str, cfg: TrainingCo
         "best_cv_accuracy", "test_accuracy", "best_vector_size", "n_train", "n_test")
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, model_root: str | None = None, cfg: TrainingConfig = TrainingConfig(),
+                   estimator: Estimator | None = None) -> DataFrame:
+    """Prepare, tune, test and save a genre model straight from CSV files with the columns ``lyrics`` and ``genre``.
+
+    Columns are matched by the header of each file.  The model goes to ``<model_root>/logreg_custom``, by default in the workspace.  One row:
+    records read and kept, genre names in label order, kept records per side and both accuracies.  Fails when no
+    record is left to train on.
+    """
+    fp = fingerprint(spark, [csv_path])
+    location = publish(spark, lambda tmp: build_corpus_table(spark, read_text_csv(spark, csv_path, ["lyrics", "genre"]), tmp),
+                       workspace(spark, "corpus", f"csv-{fp}"))
+    corpus, labels = read_corpus_table(spark, location), label_list(spark, location)
+    metrics = train_classifier(spark, corpus, labels, model_root or workspace(spark, "models", "csv", fp), cfg, estimator=estimator)
+    n_read = spark.read.parquet(f"{location}/rows").count()
+    return metrics.select(
+        F.lit(n_read).cast("bigint").alias("n_read"), (F.col("n_train") + F.col("n_test")).alias("n_kept"), labels_array(labels).alias("labels"),
+        "n_train", "n_test", "best_cv_accuracy", "test_accuracy")
+
+
 def train_line_verse_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`train_genre_classifier` with verses of four lines; counts are verses."""
     root = ensure_model(spark, tables_dir, TrainingConfig(unit="line"))

@@ -1,5 +1,7 @@
+import gzip
 import os
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -107,6 +109,20 @@ def test_csv_columns_are_found_by_name(spark, scratch):
     assert [tuple(r) for r in read_lyrics_csv(spark, scratch, ["song_id", "lyrics", "genre"]).collect()] == [(5, "one\ntwo", "pop")]
 
 
+def test_csv_files_may_differ_in_their_columns(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('genre,lyrics\npop,"one\ntwo"\n')
+    with open(f"{scratch}/b.csv", "w") as f:
+        f.write('lyrics,year,genre\n"a, ""b""",1999,jazz\n')
+    with gzip.open(f"{scratch}/c.csv.gz", "wt") as f:
+        f.write("\ufefflyrics,genre\nx,rock\n")
+    open(f"{scratch}/empty.csv", "w").close()
+    rows = {tuple(r) for r in read_text_csv(spark, scratch, ["lyrics", "genre"]).collect()}
+    assert rows == {("one\ntwo", "pop"), ('a, "b"', "jazz"), ("x", "rock")}
+    with pytest.raises(ValueError, match="year"):
+        read_text_csv(spark, scratch, ["lyrics", "year"])
+
+
 def test_digest_changes_with_the_table(spark, scratch):
     table = f"{scratch}/t.parquet"
     spark.range(10).repartition(3).write.parquet(table)
