@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from refrain.operators.numeric import (
     centres_of,
     cluster_profile,
     cluster_shares,
+    compare_cluster_counts,
     fit_elastic_net,
     fit_kmeans,
     linear_prediction,
@@ -122,6 +125,11 @@ def ensure_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> KMeansMod
     return KMeansModel.load(f"{root}/model")
 
 
+def choose_cluster_count(spark: SparkSession, tables_dir: str, counts: Sequence[int] = range(2, 13)) -> DataFrame:
+    """Centres, cost and silhouette of the usable tracks for a range of cluster counts, with the best count marked."""
+    return compare_cluster_counts(usable_for_clustering(flagged_tracks(spark, tables_dir)), counts, seed=SEED)
+
+
 def clustered_tracks(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Usable tracks with their nearest centre, the distance to it, and their label."""
     centres = centres_of(ensure_kmeans(spark, tables_dir, k))

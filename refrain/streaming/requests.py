@@ -8,11 +8,16 @@ query resume without losing or repeating a record.  The model is loaded once per
 
 from __future__ import annotations
 
+import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from refrain.functions.dates import utc_day
 from refrain.functions.text import text_to_words
@@ -28,49 +33,42 @@ CHECKPOINT_IN_USE = ("CONCURRENT_STREAM_LOG_UPDATE", "CONCURRENT_QUERY", "Concur
 KEEP = ["request_id", "received_at", "client", "status"]
 
 
-def _object_keys(b: Column) -> Column:
-    """Top-level keys of a body that is exactly one JSON object, else null.
-
-    The body must also be valid as the only element of an array and as a member of an object:
-    parsers stop at the end of a first value, and text after it would otherwise go unnoticed.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}")))
-    one = (F.size(listed.cast("array<variant>")) == 1) & member.isNotNull()
-    return F.when(one & F.schema_of_variant(F.try_parse_json(b)).startswith("OBJECT"), F.json_object_keys(b))
+class _Written(str):
+    """A JSON number as it was written."""
 
 
-def request_status(body: str | Column) -> Column:
-    """``ok`` for a JSON object body, else ``invalid_body`` (empty, malformed or not an object)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(_object_keys(b).isNull(), F.lit("invalid_body")).otherwise(F.lit("ok"))
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _number_as_written(b: Column, key: str, value: Column) -> Column:
-    """The digits of a number behind ``key``, where the parser would give 1.5 for 1.50; else null."""
-    found = F.schema_of_variant(F.try_variant_get(F.try_parse_json(b), f"$.{key}", "variant"))
-    numbers = F.regexp_extract_all(b, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
-    same = F.filter(numbers, lambda x: x.try_cast("double") == value.try_cast("double"))
-    return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.get(same, F.lit(0)))
+def parse_body(body: str | None, key: str = TEXT_KEY) -> tuple[str, str | None]:
+    """Status and text of a raw request body.
 
+    The status is ``invalid_body`` unless the body is exactly one JSON object.  The text is the value of ``key`` (exact case): a
+    string with its escapes decoded, ``""`` when the key is absent, null for null, and otherwise JSON text, numbers as written.
+    """
+    try:
+        found = json.loads(body or "", parse_int=_Written, parse_float=_Written, parse_constant=_not_json)
+        if not isinstance(found, dict):
+            return "invalid_body", None
+        value = found.get(key, "")
+        if value is not None and not isinstance(value, str):
+            value = json.dumps(json.loads(body)[key], ensure_ascii=False, separators=(",", ":"))
+    except (ValueError, RecursionError):
+        return "invalid_body", None
+    # Half of a surrogate pair can be escaped in JSON but is no text.
+    return "ok", None if value is None else str(value).encode("utf-8", "replace").decode()
 
-def request_text(body: str | Column, key: str = TEXT_KEY) -> Column:
-    """The value of ``key`` (exact case) with escapes decoded; ``""`` when the key is absent.
 
-    A JSON null gives null, a number its text as written, a boolean its JSON text; invalid bodies give null.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    keys, value = _object_keys(b), F.get_json_object(b, f"$.{key}")
-    return (
-        F.when(keys.isNull(), F.lit(None).cast("string"))
-        .when(F.array_contains(keys, key), F.coalesce(_number_as_written(b, key, value), value))
-        .otherwise(F.lit(""))
-    )
+@F.pandas_udf(StructType().add("status", "string").add("lyrics", "string"))
+def _parsed(bodies: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([parse_body(body) for body in bodies], columns=["status", "lyrics"], dtype=object)
 
 
 def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``status`` and ``lyrics`` parsed from each raw body; no row is dropped."""
-    return df.withColumn("status", request_status(body)).withColumn("lyrics", request_text(body))
+    return df.withColumn("_parsed", _parsed(body)).withColumns(
+        {"status": F.col("_parsed.status"), "lyrics": F.col("_parsed.lyrics")}).drop("_parsed")
 
 
 def score_requests(model: PipelineModel, parsed: DataFrame) -> DataFrame:
@@ -105,44 +103,50 @@ def request_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parqu
     return reader.parquet(source_dir)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started inside keep their state in RocksDB, so that it may outgrow the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_scoring_stream(stream: DataFrame, model: PipelineModel, output_dir: str, checkpoint_dir: str,
-                       available_now: bool = True):
-    """Start the scoring query that appends to ``output_dir``; returns the running query."""
-    scored = score_requests(model, parse_requests(stream))
+                       available_now: bool = True, once: bool = False):
+    """Start the scoring query that appends to ``output_dir``; returns the running query.
+
+    With ``once``, later copies of a request id are dropped before they are scored.  The ids that were seen are part of the
+    checkpoint and never expire, so a copy may come at any time.
+    """
+    requests = stream.dropDuplicates(["request_id"]) if once else stream
+    scored = score_requests(model, parse_requests(requests))
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def score_request_folder(spark: SparkSession, source_dir: str, pattern: str, model_dir: str, output_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+                         checkpoint_dir: str, max_files_per_trigger: int | None = 1000, once: bool = False) -> DataFrame:
     """Score every request file that has arrived, resuming from the checkpoint; returns the output table.
 
     A backlog is taken in micro-batches of at most ``max_files_per_trigger`` files, so the
-    size of one batch does not grow with the backlog.
+    size of one batch does not grow with the backlog.  ``once`` answers each request id once, however often it is delivered.
     """
     model = load_pipeline(model_dir)
-    query = run_scoring_stream(request_stream(spark, source_dir, pattern, max_files_per_trigger),
-                               model, output_dir, checkpoint_dir)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(output_dir)
-
-
-def score_requests_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Stream the request table through a saved genre model into an output table.
-
-    ``model_dir`` is the folder that training wrote, by default that of the folder's own songs.
-    """
-    root = model_dir or ensure_model(spark, tables_dir)
-    fp = fingerprint(spark, [table_path(tables_dir, REQUESTS), f"{root}/{MODEL_NAME}"])
-    base = workspace(spark, "streams", "requests", fp)
     for attempt in range(3):
         try:
-            return score_request_folder(spark, *table_stream_source(spark, table_path(tables_dir, REQUESTS)),
-                                        f"{root}/{MODEL_NAME}", f"{base}/output", f"{base}/checkpoint")
+            query = run_scoring_stream(request_stream(spark, source_dir, pattern, max_files_per_trigger),
+                                       model, output_dir, checkpoint_dir, once=once)
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+            return spark.read.parquet(output_dir)
         except Exception as error:
             # Another run of the same query holds the checkpoint; resume after it finishes.
             if attempt == 2 or not any(sign in str(error) for sign in CHECKPOINT_IN_USE):
@@ -150,6 +154,38 @@ def score_requests_stream(spark: SparkSession, tables_dir: str, model_dir: str |
             time.sleep(5 * (attempt + 1))
 
 
+def stream_folder(spark: SparkSession, job: str, table: str, *inputs: str) -> str:
+    """Where a stream over a table keeps its checkpoint and output.
+
+    It depends on the table's path and on the content of other ``inputs``, such as a model, so a stream goes on where it stopped after new
+    files have landed.  A table that is one file can't grow but by being replaced, and then counts as another one.
+    """
+    lone = [] if is_folder(spark, table) else [table]
+    return workspace(spark, "streams", job, fingerprint(spark, [*inputs, *lone], table=table))
+
+
+def score_requests_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Stream the request table through a saved genre model into an output table.
+
+    ``model_dir`` is the folder that training wrote, by default that of the folder's own songs.  Files that were scored by an
+    earlier run with this model are not scored again.
+    """
+    model = f"{model_dir or ensure_model(spark, tables_dir)}/{MODEL_NAME}"
+    table = table_path(tables_dir, REQUESTS)
+    base = stream_folder(spark, "requests", table, model)
+    return score_request_folder(spark, *table_stream_source(spark, table), model, f"{base}/output", f"{base}/checkpoint")
+
+
+def answer_requests_once(spark: SparkSession, source_dir: str, model_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """One answer per request id from a folder of request files that keeps growing, with the model that training left in ``model_dir``.
+
+    Requests may be delivered again or late, in any file.  Each run takes up the files that have landed since the last one.
+    """
+    model = f"{model_dir}/{MODEL_NAME}"
+    base = stream_folder(spark, "answers", source_dir, model)
+    return score_request_folder(spark, source_dir, "*.parquet", model, f"{base}/output", f"{base}/checkpoint", max_files_per_trigger, once=True)
+
+
 def judge_requests(requests: DataFrame) -> DataFrame:
     """``request_id, client, day, verdict``: ``invalid``, ``unscorable`` (no text or no words left) or ``fine``."""
     words = F.coalesce(F.size(text_to_words("lyrics")), F.lit(0))
@@ -175,7 +211,7 @@ def request_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, so a record may be any time late and no state has to be kept for it.
     """
     path = table_path(tables_dir, REQUESTS)
-    base = workspace(spark, "streams", "health", fingerprint(spark, [path]))
+    base = stream_folder(spark, "health", path)
     query = (judge_requests(request_stream(spark, *table_stream_source(spark, path), max_files_per_trigger=1000))
              .writeStream.format("parquet").option("path", f"{base}/output")
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
@@ -208,7 +244,7 @@ def predicted_genre_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     the training rows, to watch scoring drift away from what the model was trained on.
 
     Requests without a prediction are left out of the shares.  The training shares come from
-    the prepared corpus report (one row per genre, bounded by the label domain).
+    one count over the prepared corpus (one row per genre, bounded by the label domain).
     """
     from refrain.plans.corpus import prepared
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from refrain.operators.numeric import centres_of, fit_elastic_net, fit_kmeans, nearest_centre
+from refrain.operators.numeric import centres_of, compare_cluster_counts, fit_elastic_net, fit_kmeans, nearest_centre
 from refrain.plans import numeric
 from refrain.sources.features import flag_feature_rows
 
@@ -100,3 +100,26 @@ def test_feature_problems(spark):
     got = {r["track_id"]: r["problem"] for r in flag_feature_rows(df).collect()}
     assert got == {1: None, 2: "null_features", 3: "wrong_length", 4: "wrong_length", 5: "non_finite_feature",
                    6: "non_finite_feature", 7: "null_label", 8: "null_label"}
+
+
+def test_cluster_counts_match_plain_silhouettes(spark):
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(c, 0.4, (25, 2)) for c in ((0, 0), (6, 0), (0, 6))] + [[[40.0, 40.0]]])
+    rows = spark.createDataFrame([(p.tolist(),) for p in points], "features array<double>")
+    found = {r["k"]: r for r in compare_cluster_counts(rows, (2, 3, 4, 5)).collect()}
+    squared = ((points[:, None] - points[None]) ** 2).sum(2)
+    for k, r in found.items():
+        distance = ((points[:, None] - np.array(r["centres"])[None]) ** 2).sum(2)
+        cluster, total = distance.argmin(1), 0.0
+        for i, own in enumerate(cluster):
+            size = (cluster == own).sum()
+            if size > 1:
+                a = squared[i, cluster == own].sum() / (size - 1)
+                b = min(squared[i, cluster == c].mean() for c in range(k) if c != own)
+                total += (b - a) / max(a, b)
+        assert len(r["centres"]) == k and r["silhouette"] == pytest.approx(total / len(points), abs=1e-6)
+        assert r["cost"] == pytest.approx(distance.min(1).sum())
+    assert [k for k, r in found.items() if r["is_best"]] == [max(found, key=lambda k: found[k]["silhouette"])]
+    few = spark.createDataFrame([([1.0, 2.0],)] * 5 + [([3.0, 4.0],)] * 5, "features array<double>")
+    assert [r["k"] for r in compare_cluster_counts(few, range(2, 6)).collect()] == [2]
+    assert compare_cluster_counts(few.limit(0), range(2, 6)).count() == 0
