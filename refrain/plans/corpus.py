@@ -26,9 +26,11 @@ from refrain.operators.corpus import (
     normalize_genre_labels,
     random_split_column,
     rejection_reason,
+    split_by_key,
     split_by_text_hash,
     with_label,
 )
+from refrain.operators.near_text import near_text_groups
 from refrain.sources.tables import fingerprint, publish, read_table, spread, table_path, workspace, write_table
 
 LOG = logging.getLogger("refrain")
@@ -213,6 +215,12 @@ def split_by_text_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_by_text_hash(rows, "lyrics", TRAIN_TEST, SEED)
 
 
+def split_by_near_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept song with its group of nearly equal lyrics and a side drawn per group, so altered copies share a side."""
+    groups = near_text_groups(kept_songs(spark, tables_dir))
+    return split_by_key(groups, "group_id", TRAIN_TEST, SEED)
+
+
 def assign_cv_folds(spark: SparkSession, tables_dir: str, num_folds: int = 3) -> DataFrame:
     """A cross-validation fold for every training row of the prepared corpus."""
     train = prepared(spark, tables_dir).filter(F.col("split") == "train").select("row_id")
