@@ -24,7 +24,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pick = {"smallest": F.min, "largest": F.max}[keep]
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("hash", F.unhex(F.md5("text")))
-    # Written first, so that the joins may split a text that very many rows share.
+    # Both tables are written before they are joined: Spark splits a text that very many rows share only where both
+    # sides of a join come straight from a shuffle.
     repeated = staged(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
 
     single = (rows.select(id_col, "hash", F.sha2("text", 256).alias("text_sha256"))
@@ -32,7 +33,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .select(id_col, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
                       "text_sha256"))
     copies = rows.join(repeated.hint("shuffle_hash"), "hash", "left_semi").select(id_col, "text")
-    groups = copies.groupBy("text").agg(pick(id_col).alias("keep_id"), F.count("*").alias("group_size"))
+    groups = staged(copies.groupBy("text").agg(pick(id_col).alias("keep_id"), F.count("*").alias("group_size")), "copies")
     grouped = copies.join(groups, "text").select(
         id_col, "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
     return single.unionByName(grouped).select(

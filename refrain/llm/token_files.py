@@ -20,7 +20,6 @@ from refrain.llm.staging import discard, fresh_folder
 from refrain.llm.tokens import slices, word_cache
 
 CHECKPOINT = 512
-MAX_BITS = 17
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
@@ -74,6 +73,7 @@ class Code:
         order = np.lexsort((ids, lengths))
         self.symbol, bits = ids[order].astype(np.int64), lengths[order].astype(np.int64)
         self.width = int(bits.max(initial=1))
+        self.units = (self.width + 30) // 16  # 16-bit units that a code may touch, wherever it starts
         span = np.left_shift(1, self.width - bits)  # entries of the decoding table for each code
         first = np.cumsum(span) - span
         size = int(self.symbol.max(initial=0)) + 1
@@ -93,23 +93,26 @@ class Code:
         unit_ends = np.cumsum(units)
         inside = after[:-1] - np.repeat(after[begins], ends - begins)
         at = inside + np.repeat((unit_ends - units) * 16, ends - begins)
-        value = self.code[ids] << (32 - bits - (at & 15))
-        size = int(unit_ends[-1]) + 1 if len(ends) else 1
+        value = self.code[ids] << (16 * self.units - bits - (at & 15))
+        size = int(unit_ends[-1]) if len(ends) else 0
         unit = at >> 4
-        out = (np.bincount(unit, value >> 16, size) + np.bincount(unit + 1, value & 0xFFFF, size + 1)[:size])
-        return out[: size - 1].astype(">u2"), unit_ends, inside
+        out = sum(np.bincount(unit + i, value >> 16 * (self.units - 1 - i) & 0xFFFF, size + self.units)[:size] for i in range(self.units))
+        return out.astype(">u2"), unit_ends, inside
 
     def decode(self, units: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Ids of runs that begin at given bits; all runs advance together, one id a step."""
         out = np.zeros(int(count.sum()), np.uint32)
         order = np.argsort(-count, kind="stable")
         to, at, left = (np.cumsum(count) - count)[order], start[order].copy(), count[order]
-        wide = np.concatenate([units, [0, 0]]).astype(np.int64)
+        wide = np.concatenate([units, [0] * self.units]).astype(np.int64)
         live = np.searchsorted(-left, -np.arange(1, int(count.max(initial=0)) + 1), side="right")
         for step, n in enumerate(live.tolist()):
             p = at[:n]
             unit = p >> 4
-            window = ((wide[unit] << 16 | wide[unit + 1]) >> (32 - self.width - (p & 15))) & ((1 << self.width) - 1)
+            near = wide[unit]
+            for i in range(1, self.units):
+                near = near << 16 | wide[unit + i]
+            window = near >> (16 * self.units - self.width - (p & 15)) & ((1 << self.width) - 1)
             out[to[:n] + step] = self.table_id[window]
             at[:n] += self.table_bits[window]
         return out
@@ -120,7 +123,7 @@ def write_token_files(ids: DataFrame, path: str, id_col: str = "doc_id") -> None
     spark = ids.sparkSession
     counts = (ids.select(F.explode("ids").alias("id")).groupBy("id").count().orderBy("id").toPandas())
     symbols, n = counts["id"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
-    lengths = code_lengths(n, 16 if len(n) <= 1 << 16 else MAX_BITS)
+    lengths = code_lengths(n, max(16, (len(n) - 1).bit_length()))
     spark.createDataFrame(list(zip(symbols.tolist(), lengths.tolist())), "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
     code = Code(symbols, lengths)
     id_type = ids.schema[id_col].dataType.simpleString()
@@ -142,9 +145,9 @@ def write_token_files(ids: DataFrame, path: str, id_col: str = "doc_id") -> None
                      pa.array([raw[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())],
                     [id_col, "n_ids", "checkpoints", "bits"])
 
-    blocks = ids.select(id_col, "ids").mapInArrow(
-        encode, f"{id_col} {id_type}, n_ids long, checkpoints array<long>, bits binary")
-    (blocks.repartitionByRange(id_col).sortWithinPartitions(id_col)
+    # Put in order before they are coded: finding the ranges runs what comes before it twice.
+    ordered = ids.select(id_col, "ids").repartitionByRange(id_col).sortWithinPartitions(id_col)
+    (ordered.mapInArrow(encode, f"{id_col} {id_type}, n_ids long, checkpoints array<long>, bits binary")
      .withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 

@@ -34,6 +34,28 @@ def split_words(text: str) -> list[str]:
     return text.replace(" ", "\x01 ").split("\x01")
 
 
+def text_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """`split_words` for a tokenizer with special tokens, whose strings it finds before all else.
+
+    Each such string is a word of its own, and the texts around it are cut separately.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if odd := [t.content for t in added if t.lstrip or t.rstrip or t.single_word or t.normalized]:
+        raise ValueError(f"special tokens that depend on the text around them are not supported: {odd}")
+    if not added:
+        return split_words
+    # Longer strings first, as the tokenizer prefers them.
+    special = re.compile(f"({'|'.join(map(re.escape, sorted((t.content for t in added), key=len, reverse=True)))})")
+
+    def split(text: str) -> list[str]:
+        if not special.search(text):
+            return split_words(text)
+        parts = special.split(text)
+        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else split_words(part))]
+
+    return split
+
+
 class WordCache:
     """Encodes texts word by word and remembers the ids of the words it has seen.
 
@@ -114,7 +136,7 @@ _CACHES: dict[int, WordCache] = {}
 def word_cache(tokenizer: str) -> WordCache:
     """The worker's cache for a `tokenizers` file, kept between tasks.
 
-    Strings of special tokens in a text are ordinary text.
+    As with the tokenizer's own default, the string of a special token in a text gives that token.
     """
     key = hash(tokenizer)
     if key not in _CACHES:
@@ -122,8 +144,7 @@ def word_cache(tokenizer: str) -> WordCache:
         from tokenizers import Tokenizer
 
         loaded = Tokenizer.from_str(tokenizer)
-        loaded.encode_special_tokens = True
-        _CACHES[key] = WordCache(word_encoder(loaded))
+        _CACHES[key] = WordCache(word_encoder(loaded), text_splitter(loaded))
     return _CACHES[key]
 
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
 from refrain.llm.exact import exact_groups
@@ -18,7 +19,7 @@ from refrain.llm.lines import near_lines
 from refrain.llm.packing import pack_documents, place
 from refrain.llm.passages import without_repeats
 from refrain.llm.pieces import PieceModel, piece_report
-from refrain.llm.token_files import code_lengths, encode_texts, read_token_files, write_token_files
+from refrain.llm.token_files import Code, code_lengths, encode_texts, read_token_files, write_token_files
 from refrain.llm.tokens import split_words, tokenizer_json, word_cache, word_encoder
 
 # Column names that clash with those the operators use inside; the values mean nothing.
@@ -117,8 +118,9 @@ def test_words_are_cut_where_encoding_is_independent(texts):
 
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_str(tokenizer_json(name))
-        plain.encode_special_tokens = True
         every = [t or "" for t in texts.values()] + ["<|endoftext|> a", "a   b", " \n  a", "it's  we'll \t x"]
+        # Made-up texts with the strings of special tokens.
+        every += ["a <|endoftext|> b", "a  <|endoftext|>  b", "<|endoftext|><|startoftext|>x", "x<|endoftext|>\n\n y", "<|endoftext|", " <|ENDOFTEXT|> "]
         ids, ends = word_cache(tokenizer_json(name)).encode(every, 7)
         for t, part in zip(every, np.split(ids, ends[:-1])):
             assert "".join(split_words(t)) == t
@@ -167,6 +169,34 @@ def test_token_files_round_trip(docs, texts, scratch):
         start += len(expected[i]["ids"])
 
 
+def test_codes_for_many_different_ids():
+    ids = np.random.default_rng(8).permutation(200_000)
+    lengths = code_lengths(np.ones(len(ids)), 18)
+    code = Code(np.arange(len(ids)), lengths)
+    ends = np.array([3, 3, 150_000, len(ids)])
+    units, unit_ends, inside = code.encode(ids, ends)
+    begins = np.concatenate([[0], ends[:-1]])
+    assert (code.decode(units, np.concatenate([[0], unit_ends[:-1]]) * 16, ends - begins) == ids).all()
+
+
+def test_a_very_frequent_text_is_split(spark):
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4k",
+                "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(f"spark.sql.{k}", None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+        hot = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("the same text " * 9)).otherwise(
+            F.concat(F.lit("text "), F.col("id") % 900)).alias("text")).repartition(8)
+        rows = exact_groups(hot)
+        assert rows.filter("group_size = 4000").count() == 4000
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(f"spark.sql.{k}") if v is None else spark.conf.set(f"spark.sql.{k}", v)
+
+
 @pytest.mark.parametrize("counts,most", [([1, 1, 2, 4, 8, 16, 32], 4), ([5], 3), ([1] * 8, 3), ([1, 1, 1000], 2)])
 def test_code_lengths_are_limited_and_complete(counts, most):
     bits = code_lengths(np.array(counts), most)
