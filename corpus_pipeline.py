@@ -20,11 +20,16 @@ from refrain.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Set every document's ``lang`` to the predicted one; drop null texts and texts without a letter, which have none.
+
+    Labels serve to learn from and are replaced like missing ones.  Without any label, ``lang`` stays as it is.
+    """
     model = fit_languages(docs.where(~held_out()))
     if model is None:  # no text has a language label to learn from
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language(model, F.col("text"))["lang_pred"] != UNKNOWN)
+    # Exploded, so that the filter does not repeat the prediction.
+    found = docs.withColumn("_found", F.explode(F.array(language(model, F.col("text"))))).where(F.col("_found.lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
