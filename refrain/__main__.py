@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from refrain.plans import corpus, feed, numeric, quality, scoring, text, training
+from refrain.plans import corpus, feed, numeric, quality, scoring, text, training, trials
 from refrain.streaming import requests
 
 JOBS = {
@@ -32,6 +32,11 @@ JOBS = {
     "train-lines": training.train_line_verse_classifier,
     "tuning": training.tune_genre_model,
     "folds": training.fold_accuracy_table,
+    "compare-classifiers": trials.compare_genre_classifiers,
+    "backtest": trials.backtest_genre_model,
+    "wrong-labels": trials.find_mislabelled_songs,
+    "calibrate": trials.calibrated_probabilities,
+    "split-near-text": corpus.split_by_near_text,
     "evaluate": training.evaluate_genre_accuracy,
     "confusion": training.confusion_matrix,
     "score": scoring.score_songs_batch,
@@ -44,6 +49,7 @@ JOBS = {
     "drift": requests.predicted_genre_drift,
     "features": numeric.read_feature_table,
     "regression": numeric.train_regression_model,
+    "cluster-counts": numeric.choose_cluster_count,
     "clusters": numeric.cluster_tracks,
     "cluster-profile": numeric.cluster_label_profile,
     "cluster-genres": numeric.cluster_genre_mix,
