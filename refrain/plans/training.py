@@ -138,9 +138,10 @@ def validate(fit_on: DataFrame, train: DataFrame, candidates: Sequence[tuple[int
         models = fit_models(fit_on.filter(F.col("fold") != fold), size, classifiers, cfg)
         return {name: accuracy(model, train.filter(F.col("fold") == fold)) for name, model in models.items()}
 
-    each = cfg.num_folds + 1
-    found = at_once(train.sparkSession, cfg, fit, [(i, fold) for i in range(len(candidates)) for fold in range(each)])
-    return [(found[i * each: (i + 1) * each - 1], found[(i + 1) * each - 1]) for i in range(len(candidates))]
+    # Refits see the most verses and take longest, so they start first.
+    tasks = [(i, fold) for fold in range(cfg.num_folds, -1, -1) for i in range(len(candidates))]
+    found = dict(zip(tasks, at_once(train.sparkSession, cfg, fit, tasks)))
+    return [([found[i, fold] for fold in range(cfg.num_folds)], found[i, cfg.num_folds]) for i in range(len(candidates))]
 
 
 def mean_accuracy(folds: Sequence[float | None]) -> float:
