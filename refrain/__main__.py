@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from refrain.plans import corpus, feed, numeric, quality, scoring, text, training, trials
+from refrain.plans import corpus, feed, merge, numeric, quality, scoring, similar, text, training, trials
 from refrain.streaming import requests
 
 JOBS = {
@@ -54,10 +54,13 @@ JOBS = {
     "cluster-profile": numeric.cluster_label_profile,
     "cluster-genres": numeric.cluster_genre_mix,
     "label-conflicts": quality.cover_label_conflicts,
+    "similar-songs": similar.similar_songs,
+    "explain": scoring.explain_genre_predictions,
+    "merge": merge.merge_training_corpora,
     "leakage": quality.test_text_leakage,
 }
 
-SCORING = ("score", "score-lines", "score-sheets", "fill-genres", "score-stream")
+SCORING = ("score", "score-lines", "score-sheets", "fill-genres", "score-stream", "explain")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -86,3 +86,10 @@ def read_lyrics_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     """
     raw = read_text_csv(spark, path, columns)
     return raw.select(F.col("song_id").try_cast("bigint").alias("song_id"), "lyrics", "genre")
+
+
+def write_text_csv(df: DataFrame, path: str) -> None:
+    """Write text columns as headered CSV files that :func:`read_text_csv` reads back unchanged, except that empty text becomes null."""
+    (df.write.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", "").csv(path))
