@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
                  text_col: str = "text", instructions: tuple[str, ...] = ("system",),
-                 turns_per_part: int = 1000) -> DataFrame:
+                 turns_per_part: int | None = None) -> DataFrame:
     """For each participant, the dialogue with that one as assistant and the others as named users.
 
     A turn is rendered as ``<|assistant|>``, ``<|user:NAME|>`` or, for speakers in ``instructions``,
@@ -16,9 +16,9 @@ def perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     ``<\\|``, so no text can open a turn.  ``loss_spans`` are the character ranges to learn: the
     assistant's own texts with the closing line break.
 
-    Dialogues are cut at multiples of ``turns_per_part`` turn numbers, so no group grows without a
-    bound; the parts in order are the whole dialogue.  Every participant of the dialogue gets every
-    part.  Repeated rows count once; different rows of one turn stay, ordered by speaker and text.
+    A dialogue is one example, ``part`` 0, however long it is.  With ``turns_per_part`` it is cut at multiples of that
+    many turn numbers; the parts in order are then the whole dialogue, and every participant gets every part.
+    Repeated rows count once; different rows of one turn stay, ordered by speaker and text.
     A null text is empty, a null speaker is called ``unknown``, a null turn number comes first, in
     part 0.  A dialogue with instructions alone has no participant and gives no row.
 
@@ -28,7 +28,7 @@ def perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     rows = turns.select(
         F.col(id_col), F.col(turn_col).alias("turn"), F.coalesce(speaker_col, F.lit("unknown")).alias("by"),
         F.coalesce(text_col, F.lit("")).alias("said"),
-        F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)).cast("long").alias("part")).distinct()
+        F.coalesce(F.floor(F.col(turn_col) / F.lit(turns_per_part)), F.lit(0)).cast("long").alias("part")).distinct()
     speakers = rows.where(~F.col("by").isin(*instructions)).select(id_col, F.col("by").alias("speaker")).distinct()
     head = (F.when(F.col("by") == F.col("speaker"), "<|assistant|>\n")
             .when(F.col("by").isin(*instructions), "<|system|>\n")

@@ -24,10 +24,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame once and return it as a table scan."""
+def staged(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+    """Write a DataFrame once and return it as a table scan; its folder is added to ``made``."""
     spark = df.sparkSession
     path = fresh_folder(spark, name)
+    if made is not None:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -39,6 +41,12 @@ def discard(spark: SparkSession, path: str) -> None:
         _delete(spark.sparkContext._jvm, path)
 
 
+def discard_all(spark: SparkSession, made: list[str]) -> None:
+    """`discard` every folder of a list, and empty the list."""
+    while made:
+        discard(spark, made.pop())
+
+
 def _delete(jvm, path: str) -> None:
     target = jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)

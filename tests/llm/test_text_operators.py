@@ -216,14 +216,14 @@ def test_pieces_equal_the_library(docs, texts):
 
 def test_near_lines(spark):
     base = "the quick brown fox jumps over the lazy dog"
-    lines = [base, base + "s", base[1:], base.replace("quick", "quack"), base.replace("quick", "slow"), "short", "shorn", "", base]
-    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, base + "\nshort"), (3, None)], "doc_id long, text string")
+    lines = [base, base + "s", base[1:], base.replace("quick", "quack"), base.replace("quick", "slow"), "shorten", "shorted", "", base, "of", "to"]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, base + "\nshorten"), (3, None)], "doc_id long, text string")
     found = {(r["doc_id"], r["line_no"]): r for r in near_lines(docs).collect()}
     assert len(found) == len(set(lines)) and found[1, 0]["copies"] == 3
     near = [0, 1, 2, 3]  # each pair of these differs by one or two characters
     for i in near:
         assert (found[1, i]["n_links"], found[1, i]["keep_line_no"], found[1, i]["kept"]) == (3, 0, i == 0)
-    for i in (4, 7):
+    for i in (4, 7, 9, 10):  # lines of two letters are no copies of each other
         assert (found[1, i]["n_links"], found[1, i]["kept"]) == (0, True)
     for i in (5, 6):
         assert (found[1, i]["n_links"], found[1, i]["keep_line_no"], found[1, i]["kept"]) == (1, 5, i == 5)
@@ -250,7 +250,7 @@ def test_near_lines_of_every_length(spark, edits):
             lines.add(line)
             size = max(1, len(line))
     lines = sorted(lines)
-    near = [sum(distance(a, b) <= edits for b in lines) - 1 for a in lines]
+    near = [sum(distance(a, b) <= min(edits, len(a) // 6, len(b) // 6) for b in lines) - 1 for a in lines]
     found = near_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"), edits).collect()
     assert {r["line_no"]: r["n_links"] for r in found} == dict(enumerate(near))
 
