@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.sql import functions as F
 
 from refrain.operators.classify import score_text
-from refrain.operators.embedding import average_vectors, learn_vectors
+from refrain.operators.embedding import average_vectors, learn_parts, learn_vectors, mean_vectors, vector_model, word2vec
 from refrain.plans.scoring import compare_scores
 from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, training_examples, validate
 from refrain.sources.models import load_pipeline, model_labels
@@ -97,6 +97,24 @@ def test_word_vectors_repeat_over_several_shards(spark):
     assert all(len(v) == 8 and all(abs(x) < 100 for x in v) for v in one.values())
 
 
+def test_many_rows_are_fitted_by_several_tasks(spark):
+    corpus, _ = _corpus(spark, 60)
+    ex = training_examples(corpus, TrainingConfig())
+    fit_on = fitting_rows(ex, 60, TrainingConfig(rows_per_task=20))
+    assert fit_on.rdd.getNumPartitions() == 3 and fit_on.count() == ex.count()
+
+
+def test_a_model_takes_only_the_vectors_of_its_own_parts(spark):
+    rows = [(1, 0, 0, ["a", "b", "a"]), (2, 0, 1, ["b", "c"]), (3, 0, 2, ["d", "a", ""]), (4, 0, 2, [])]
+    verses = spark.createDataFrame(rows, "row_id long, verse_id int, fold int, verse array<string>")
+    parts = learn_parts(verses, 4, "fold").persist()
+    found = {r["word"]: r["vector"] for r in mean_vectors(parts.filter("part <> 1"), 4).collect()}
+    alone = {r["word"]: r["vector"] for r in learn_vectors(verses.filter("fold = 0"), 4).collect()}
+    assert set(found) == {"a", "b", "d", ""} and found["b"] == alone["b"]
+    model = vector_model(mean_vectors(parts.filter("part <> 1"), 4), word2vec(4))
+    assert model.transform(verses.filter("row_id = 2")).first()["features"].toArray() == pytest.approx([x / 2 for x in found["b"]], abs=1e-7)
+
+
 def test_average_vectors(spark):
     verses = spark.createDataFrame([(1, 0, ["a", "a", "b", "x"]), (2, 0, ["x"]), (3, 0, [])], "row_id long, verse_id int, verse array<string>")
     vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, 0.0])], "word string, vector array<double>")
