@@ -9,7 +9,7 @@ import pytest
 from refrain.llm.mixing import choose_sizes, mix_sources, nearest_sum
 from refrain.llm.periodic import collapse_runs, find_runs
 from refrain.llm.queries import periodic_run_report, spelling_variants
-from refrain.llm.spelling import choose_pivots, group_spellings
+from refrain.llm.spelling import choose_pivots, group_spellings, near_words
 
 # Column names that clash with those the operators use inside; the values mean nothing.
 SCHEMA = "doc_id long, text string, source string, size int, number int, runs int, word string, n int, slot int"
@@ -160,3 +160,10 @@ def test_group_spellings(spark):
     assert found == {(w, forms.get(w), root(w), n, len(near[w]), kept.get(forms.get(w))) for w, n in kept.items()}
     assert forms and any(root(w) != f for w, f in forms.items())
     assert group_spellings(docs.limit(0)).count() == 0
+
+
+def test_no_vocabulary_is_sent_whole(spark):
+    docs = table(spark, ["receive recieve receives"] * 12 + ["receivex receivex"])
+    words = spark.createDataFrame([("receive", 12), ("receives", 12)], "word string, n long")
+    for found in (near_words(words), group_spellings(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
