@@ -172,3 +172,14 @@ def test_every_held_out_verse_is_scored_when_the_fit_is_bounded(spark):
     per_fold = {r["fold"]: r["share"] for r in train.groupBy("fold").agg(F.avg((F.col("label") == 0).cast("double")).alias("share")).collect()}
     assert [f["one"] for f in found] == [pytest.approx(per_fold[i]) for i in range(3)]
     assert sum(scored) == 3 * fit_on.count() and fit_on.count() < train.count()
+
+
+def test_all_vector_sizes_are_learned_from_one_shuffle_of_the_text(spark):
+    corpus, _ = _corpus(spark, 60)
+    ex = training_examples(corpus, TrainingConfig())
+    found = learn_parts(ex, [4, 8], rows_per_shard=15)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    for size in (4, 8):
+        alone = {r["word"]: r["vector"] for r in learn_vectors(ex, size, rows_per_shard=15).collect()}
+        assert {r["word"]: r["vector"] for r in mean_vectors(found, size).collect()} == alone
