@@ -1,12 +1,14 @@
 """Training and scoring on a small made-up corpus whose genres use separate vocabularies."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.sql import functions as F
 
 from refrain.operators.classify import score_text
-from refrain.operators.embedding import average_vectors, learn_parts, learn_vectors, mean_vectors, vector_model, word2vec
+from refrain.operators.embedding import TASKS_PER_CORE, _add_up, average_vectors, learn_parts, learn_vectors, mean_vectors, skip_gram, vector_model, word2vec
 from refrain.plans.scoring import compare_scores
 from refrain.plans.training import MODEL_NAME, TrainingConfig, fitting_rows, training_examples, validate
 from refrain.sources.models import load_pipeline, model_labels
@@ -183,3 +185,32 @@ def test_all_vector_sizes_are_learned_from_one_shuffle_of_the_text(spark):
     for size in (4, 8):
         alone = {r["word"]: r["vector"] for r in learn_vectors(ex, size, rows_per_shard=15).collect()}
         assert {r["word"]: r["vector"] for r in mean_vectors(found, size).collect()} == alone
+
+
+def test_vectors_of_many_shards_are_added_up_before_they_are_shuffled(spark):
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    verses = spark.range(most).selectExpr("id AS row_id", "0 AS verse_id", "array('a', concat('b', id % 3)) AS verse")
+    found = learn_parts(verses, 2, rows_per_shard=1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [part#" in plan and f"], {most}" in plan
+    rows = {r["word"]: r["shards"] for r in found.collect()}
+    assert set(rows) == {"a", "b0", "b1", "b2"} and rows["a"] <= most and max(rows.values()) == rows["a"]
+
+
+def test_rows_of_a_key_are_added_up_however_few_are_held():
+    batch = pa.RecordBatch.from_pydict({"part": [0, 1, 0, None], "word": ["a", "a", "a", ""], "shards": [1, 1, 2, 1],
+                                        "total": [[1, 2], [3, 4], [5, 6], [7, 8]]})
+    for held in (1, 5, 100):
+        found = [row for out in _add_up(["part", "word"], True, held)(iter([batch, batch])) for row in out.to_pylist()]
+        assert sorted(((r["part"], r["word"], r["shards"], r["total"]) for r in found), key=str) == [
+            (0, "a", 6, [12, 16]), (1, "a", 2, [6, 8]), (None, "", 2, [14, 16])]
+        parts = [row for out in _add_up(["part", "word"], False, held)(iter([batch, batch])) for row in out.to_pylist()]
+        assert sum(r["total"][0] for r in parts) == 32 and len(parts) >= 3
+
+
+def test_sizes_learned_together_equal_those_learned_alone():
+    verses = [np.asarray(v, object) for v in (["a", "b", "a", "c"] * 20, ["c", "d"], ["a"])]
+    words, both = skip_gram(verses, [3, 5], 1)
+    assert list(words) == ["a", "b", "c", "d"]
+    for size, vectors in zip((3, 5), both):
+        assert np.array_equal(skip_gram(verses, [size], 1)[1][0], vectors)
