@@ -197,6 +197,17 @@ def test_vectors_of_many_shards_are_added_up_before_they_are_shuffled(spark):
     assert set(rows) == {"a", "b0", "b1", "b2"} and rows["a"] <= most and max(rows.values()) == rows["a"]
 
 
+def test_tasks_learn_from_equally_many_shards_of_few_parts(spark):
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    verses = spark.range(30 * tasks).selectExpr("id AS row_id", "0 AS verse_id", "array('a') AS verse", "id % 3 AS fold")
+    found = learn_parts(verses, 2, "fold", rows_per_shard=10)
+    # What a task adds up is one row for each part that it has seen.
+    dealt = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "direct_shuffle_partition_id(task#" in dealt and f", {tasks}" in dealt
+    rows = found.collect()
+    assert len(rows) == 3 and 2.5 * tasks < sum(r["shards"] for r in rows) <= 3 * tasks
+
+
 def test_rows_of_a_key_are_added_up_however_few_are_held():
     batch = pa.RecordBatch.from_pydict({"part": [0, 1, 0, None], "word": ["a", "a", "a", ""], "shards": [1, 1, 2, 1],
                                         "total": [[1, 2], [3, 4], [5, 6], [7, 8]]})
