@@ -1,5 +1,6 @@
 """Text operators against plain-Python versions, on small texts made up for the tests."""
 
+import gc
 import hashlib
 import os
 import random
@@ -20,7 +21,7 @@ from refrain.llm.packing import pack_documents, place
 from refrain.llm.passages import without_repeats
 from refrain.llm.pieces import PieceModel, piece_report
 from refrain.llm.token_files import Code, code_lengths, encode_texts, read_token_files, write_token_files
-from refrain.llm.tokens import split_words, tokenizer_json, word_cache, word_encoder
+from refrain.llm.tokens import WordCache, split_words, tokenizer_json, word_cache, word_encoder
 
 # Column names that clash with those the operators use inside; the values mean nothing.
 SCHEMA = "doc_id long, text string, lang string, hash int, node int, line string, size int"
@@ -153,6 +154,27 @@ def test_packing_is_whole_and_tight(docs, texts):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 256) + 1
 
 
+def test_new_words_are_learned_once_without_garbage_collection():
+    seen = []
+
+    def lengths(words):
+        assert not gc.isenabled()
+        if "fails" in words and not seen:
+            seen.append("failed")
+            raise ValueError
+        seen.extend(words)
+        return [[len(word)] for word in words]
+
+    cache = WordCache(lengths, str.split)
+    with pytest.raises(ValueError):
+        cache.encode(["one fails"])
+    assert gc.isenabled()
+    for _ in range(2):
+        ids, ends = cache.encode(["three one", "", "fails one three"])
+        assert ids.tolist() == [5, 3, 5, 3, 5] and ends.tolist() == [2, 2, 5]
+    assert seen == ["failed", "one", "fails", "three"]
+
+
 def test_place_opens_a_sequence_only_when_nothing_fits():
     sizes = np.array([7, 6, 4, 3, 3, 1])
     sequence, offset = place(sizes, 10)
