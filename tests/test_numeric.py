@@ -65,6 +65,28 @@ def test_kmeans_two_clusters(spark):
     assert centres[0] == pytest.approx([1 / 3, 1 / 3]) and centres[1] == pytest.approx([28 / 3, 28 / 3])
 
 
+def test_kmeans_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def point(i):
+        computed.add(1)
+        return [float(i % 2 * 10), float(i == 0)]
+
+    rows = spark.range(40).select(point("id").alias("features"))  # points that repeat count as often as they come
+    centres = sorted(centres_of(fit_kmeans(rows, k=2, seed=42)))
+    assert centres[0] == pytest.approx([0, 1 / 20]) and centres[1] == pytest.approx([10, 0])
+    assert computed.value == 40
+    assert not rows.storageLevel.useDisk
+
+
+def test_kmeans_leaves_the_callers_cache(spark):
+    rows = spark.createDataFrame([([float(i % 2)],) for i in range(8)], "features array<double>").persist()
+    fit_kmeans(rows, k=2)
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
 def test_nearest_centre_ties_to_lower_number(spark):
     df = spark.createDataFrame([([0.0, 0.0],), ([2.0, 0.0],)], "features array<double>")
     c, d = nearest_centre("features", [[1.0, 0.0], [1.0, 0.0], [5.0, 5.0]])
