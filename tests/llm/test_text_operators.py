@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
+from refrain.llm import bitmaps
 from refrain.llm.exact import exact_groups
 from refrain.llm.fingerprints import BkTree, near_copies
 from refrain.llm.language import FAMILIES, UNKNOWN, identify_languages
@@ -71,6 +72,41 @@ def test_exact_groups(docs, texts, keep, pick):
         assert r["text_sha256"] == hashlib.sha256((t or "").encode()).hexdigest()
 
 
+def test_exact_groups_do_not_depend_on_the_filter(docs, monkeypatch):
+    rows = lambda: sorted(map(tuple, exact_groups(docs).collect()))
+    expected = rows()
+    monkeypatch.setattr(bitmaps, "SLOTS", 2)  # nearly every text may now have a copy
+    assert rows() == expected
+
+
+def test_exact_groups_of_odd_rows(spark):
+    odd = [(1, "a"), (1, "a"), (2, None), (3, ""), (None, "b"), (None, "b"), (None, "c"), (4, "c"), (None, "d"), (5, "e")]
+    found = exact_groups(spark.createDataFrame(odd, "doc_id long, text string")).drop("text_sha256").collect()
+    expected = [(1, 1, 2, True)] * 2 + [(2, 2, 2, True), (3, 2, 2, False)] + [(None, None, 2, True)] * 2 + [
+        (None, 4, 2, False), (4, 4, 2, True), (None, None, 1, True), (5, 5, 1, True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_only_texts_with_copies_are_shuffled(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.greatest("id", F.lit(9))).alias("text"))
+    found = exact_groups(docs)
+    assert found.where("group_size = 10").count() == 10
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+    assert "hashpartitioning(hash" not in plan  # that would move every text
+
+
+def test_key_blocks_equal_the_bitmap(spark):
+    keys = np.random.default_rng(4).integers(-2 ** 63, 2 ** 63 - 1, 3000)
+    table = spark.createDataFrame([(int(k),) for k in keys], "key long")
+    held = table.where("key % 3 = 0")
+    near = table.select(F.explode(F.array("key", F.col("key").bitwiseXOR(1), F.col("key").bitwiseXOR(8))).alias("key"))
+    found = {r["key"] for r in near.join(F.broadcast(bitmaps.key_blocks(held, "key")), bitmaps.in_blocks("key"), "left_semi").collect()}
+    every = np.array([r["key"] for r in near.collect()])
+    assert found == set(every[bitmaps.may_contain(bitmaps.key_bitmap(held, "key"), every)].tolist()) >= {r["key"] for r in held.collect()}
+
+
 def test_repeated_passages_are_cut(docs, texts):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
